@@ -46,13 +46,45 @@ def _spec(spec: LogSpec | str) -> LogSpec:
     return SPECS[spec] if isinstance(spec, str) else spec
 
 
-def _scan_input(log: DataFrame, as_of: int | None, rows_per_chunk: int | None) -> DataFrame:
+def chunked_changes(log: DataFrame, as_of: int | None = None,
+                    rows_per_chunk: int | None = None) -> tuple[DataFrame, bool]:
+    """Distinct changes (optionally up to ``as_of``) with their seq chunk, and
+    whether the log spans more than one chunk."""
     if as_of is not None:
         log = log.where(F.col("seq") <= F.lit(as_of))
     bounds = chunk_bounds(log, rows_per_chunk)
     return with_chunk(dedupe_copies(log), bounds), bool(bounds)
 
 
+def _bag_input(log: DataFrame, identity: list[str], as_of, rows_per_chunk,
+               base: DataFrame | None, base_seq: int | None) -> tuple[DataFrame, bool]:
+    """Weighted bag changes; a base snapshot enters as one row per distinct
+    row, weighted by its copies, at position ``base_seq``."""
+    if as_of is not None:
+        log = log.where(F.col("seq") <= F.lit(as_of))
+    if base is not None:
+        log = log.where(F.col("seq") > F.lit(base_seq))
+    bounds = chunk_bounds(log, rows_per_chunk)
+    d = dedupe_copies(log).withColumn("_w", weight("op"))
+    if base is not None:
+        b = base.select(F.lit(base_seq).cast("long").alias("seq"), F.lit("+").alias("op"), *identity,
+                        F.col("copies").cast("int").alias("_w"))
+        d = d.select("seq", "op", *identity, "_w").unionByName(b)
+    return with_chunk(d, bounds), bool(bounds)
+
+
+def _keyed_input(log: DataFrame, spec_cols: list[str], as_of, base: DataFrame | None,
+                 base_seq: int | None) -> DataFrame:
+    if as_of is not None:
+        log = log.where(F.col("seq") <= F.lit(as_of))
+    if base is None:
+        return log
+    later = log.where(F.col("seq") > F.lit(base_seq))
+    b = base.select("seq", F.lit(None).cast("timestamp").alias("changed_at"), F.lit("+").alias("op"),
+                    *spec_cols)
+    return later.select("seq", "changed_at", "op", *spec_cols).unionByName(b)
+
+
 def keyed_admission(log: DataFrame, key: str, as_of: int | None = None,
                     rows_per_chunk: int | None = None) -> DataFrame:
     """One row per ``seq`` of a keyed log, with ``accepted`` (the change is
@@ -60,7 +92,7 @@ def keyed_admission(log: DataFrame, key: str, as_of: int | None = None,
 
     A key's live row is the admitted insert that follows its last delete.
     """
-    d, chunked = _scan_input(log, as_of, rows_per_chunk)
+    d, chunked = chunked_changes(log, as_of, rows_per_chunk)
     d = d.withColumn("_st", F.when(F.col("op").isin("+", "-"), F.col("op")))
     part = [key, CHUNK]
     w = Window.partitionBy(*part).orderBy("seq")
@@ -94,7 +126,7 @@ def bag_admission(log: DataFrame, identity: list[str], as_of: int | None = None,
                   rows_per_chunk: int | None = None) -> DataFrame:
     """One row per ``seq`` of a bag log with ``accepted``: inserts always,
     deletes only while the row has a live copy to remove."""
-    d, chunked = _scan_input(log, as_of, rows_per_chunk)
+    d, chunked = chunked_changes(log, as_of, rows_per_chunk)
     d = _prefix(d.withColumn("_w", weight("op")), identity)
     if not chunked:
         p, thr = F.col("_p"), F.least(F.lit(0), F.col("_mprev"))
@@ -125,10 +157,14 @@ def _chunk_carry(d: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def bag_snapshot(log: DataFrame, identity: list[str], as_of: int | None = None,
-                 rows_per_chunk: int | None = None) -> DataFrame:
-    """Distinct rows of a bag log with ``copies``, their live copies, at least 1."""
-    d, chunked = _scan_input(log, as_of, rows_per_chunk)
-    d = _prefix(d.withColumn("_w", weight("op")), identity)
+                 rows_per_chunk: int | None = None, base: DataFrame | None = None,
+                 base_seq: int | None = None) -> DataFrame:
+    """Distinct rows of a bag log with ``copies``, their live copies, at least 1.
+
+    With ``base`` (a snapshot taken at ``base_seq``), only later changes are
+    read and the base's copies are their starting counts."""
+    d, chunked = _bag_input(log, identity, as_of, rows_per_chunk, base, base_seq)
+    d = _prefix(d, identity)
     if not chunked:
         agg = d.groupBy(*identity).agg(F.sum("_w").alias("_s"), F.min("_p").alias("_m"))
     else:
@@ -149,15 +185,18 @@ def admitted(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
 
 
 def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
-              rows_per_chunk: int | None = None) -> DataFrame:
+              rows_per_chunk: int | None = None, base: DataFrame | None = None,
+              base_seq: int | None = None) -> DataFrame:
     """Live rows of a log, optionally as of a log position.
 
     Keyed tables: one row per live key with ``seq`` of the insert that made it
     live and that insert's values.  Bags: one row per distinct live row with
-    ``copies``.
+    ``copies``.  With ``base``, the live rows at ``base_seq`` (as this function
+    returns them) stand in for all changes up to that position.
     """
     spec = _spec(spec)
     if spec.keyed:
-        d = keyed_admission(log, spec.key, as_of, rows_per_chunk)
+        src = _keyed_input(log, spec.column_names, as_of, base, base_seq)
+        d = keyed_admission(src, spec.key, None, rows_per_chunk)
         return d.where("live").select("seq", *spec.column_names)
-    return bag_snapshot(log, spec.identity, as_of, rows_per_chunk)
+    return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
@@ -46,3 +46,59 @@ def with_chunk(df: DataFrame, bounds: list[float]) -> DataFrame:
     b = Bucketizer(splits=splits, inputCol=tmp, outputCol=CHUNK)
     out = b.transform(df.withColumn(tmp, F.col("seq").cast("double")))
     return out.withColumn(CHUNK, F.col(CHUNK).cast("int")).drop(tmp)
+
+
+def _carry_join(df: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    on = [df[c].eqNullSafe(carry[c]) for c in keys + [CHUNK]]
+    out = df.join(carry, on, "left")
+    return out.drop(*[carry[c] for c in keys + [CHUNK]])
+
+
+def previous_value(df: DataFrame, keys: list[str], value: str, out: str,
+                   chunked: bool, order: str = "seq") -> DataFrame:
+    """Add ``out``: the last non-null ``value`` among earlier rows of the same
+    ``keys`` (by ``order``).  ``df`` carries the chunk column."""
+    w = Window.partitionBy(*keys, CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    if not chunked:
+        return df
+    tmp = f"_{out}_carry"
+    summary = df.groupBy(*keys, CHUNK).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_lastv"))
+    wk = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, CHUNK, F.last("_lastv", ignorenulls=True).over(wk).alias(tmp))
+    df = _carry_join(df, carry, keys)
+    return df.withColumn(out, F.coalesce(out, tmp)).drop(tmp)
+
+
+def next_value(df: DataFrame, keys: list[str], value: str, out: str,
+               chunked: bool, order: str = "seq") -> DataFrame:
+    """Add ``out``: the first non-null ``value`` among later rows of the same
+    ``keys`` (by ``order``).  ``df`` carries the chunk column."""
+    w = Window.partitionBy(*keys, CHUNK).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    df = df.withColumn(out, F.first(value, ignorenulls=True).over(w))
+    if not chunked:
+        return df
+    tmp = f"_{out}_carry"
+    summary = df.groupBy(*keys, CHUNK).agg(
+        F.min_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_firstv"))
+    wk = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, Window.unboundedFollowing)
+    carry = summary.select(*keys, CHUNK, F.first("_firstv", ignorenulls=True).over(wk).alias(tmp))
+    df = _carry_join(df, carry, keys)
+    return df.withColumn(out, F.coalesce(out, tmp)).drop(tmp)
+
+
+def running_max_before(df: DataFrame, value: str, out: str, chunked: bool,
+                       order: str = "seq") -> DataFrame:
+    """Add ``out``: the largest ``value`` among all earlier rows of the whole
+    frame.  Each chunk is one window partition; chunk maxima carry forward."""
+    w = Window.partitionBy(CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn(out, F.max(value).over(w))
+    if not chunked:
+        return df
+    tmp = f"_{out}_carry"
+    summary = df.groupBy(CHUNK).agg(F.max(value).alias("_m"))
+    wk = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(CHUNK, F.max("_m").over(wk).alias(tmp))  # one row per chunk
+    df = df.join(carry, CHUNK, "left")
+    return df.withColumn(out, F.greatest(out, tmp)).drop(tmp)
