@@ -34,12 +34,12 @@ def dedupe_copies(log: DataFrame) -> DataFrame:
     """One row per ``seq`` with ``copies``, the number of rows that carried it.
 
     Rows with equal ``seq`` are exact copies from a replayed stretch of the
-    log.  The aggregate combines copies map-side before the shuffle, so even a
-    heavily replayed position costs one row per map task.
+    log, so grouping on every column groups exactly the copies.  That keeps
+    the aggregate a hash aggregate with only a counter in its buffer, and it
+    combines copies map-side before the shuffle, so even a heavily replayed
+    position costs one row per map task.
     """
-    others = [c for c in log.columns if c != "seq"]
-    return log.groupBy("seq").agg(*[F.first(c).alias(c) for c in others],
-                                  F.count(F.lit(1)).alias("copies"))
+    return log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _spec(spec: LogSpec | str) -> LogSpec:
@@ -47,25 +47,26 @@ def _spec(spec: LogSpec | str) -> LogSpec:
 
 
 def chunked_changes(log: DataFrame, as_of: int | None = None,
-                    rows_per_chunk: int | None = None) -> tuple[DataFrame, bool]:
+                    rows_per_chunk: int | None = None, n_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Distinct changes (optionally up to ``as_of``) with their seq chunk, and
     whether the log spans more than one chunk."""
     if as_of is not None:
         log = log.where(F.col("seq") <= F.lit(as_of))
-    bounds = chunk_bounds(log, rows_per_chunk)
+    bounds = chunk_bounds(log, rows_per_chunk, n_rows)
     return with_chunk(dedupe_copies(log), bounds), bool(bounds)
 
 
 def _bag_input(log: DataFrame, identity: list[str], as_of, rows_per_chunk,
-               base: DataFrame | None, base_seq: int | None) -> tuple[DataFrame, bool]:
+               base: DataFrame | None, base_seq: int | None, n_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Weighted bag changes; a base snapshot enters as one row per distinct
     row, weighted by its copies, at position ``base_seq``."""
     if as_of is not None:
         log = log.where(F.col("seq") <= F.lit(as_of))
     if base is not None:
         log = log.where(F.col("seq") > F.lit(base_seq))
-    bounds = chunk_bounds(log, rows_per_chunk)
-    d = dedupe_copies(log).withColumn("_w", weight("op"))
+    bounds = chunk_bounds(log, rows_per_chunk, n_rows)
+    d = dedupe_copies(log)
+    d = d.select(*d.columns, weight("op").alias("_w"))
     if base is not None:
         b = base.select(F.lit(base_seq).cast("long").alias("seq"), F.lit("+").alias("op"), *identity,
                         F.col("copies").cast("int").alias("_w"))
@@ -86,20 +87,23 @@ def _keyed_input(log: DataFrame, spec_cols: list[str], as_of, base: DataFrame |
 
 
 def keyed_admission(log: DataFrame, key: str, as_of: int | None = None,
-                    rows_per_chunk: int | None = None) -> DataFrame:
+                    rows_per_chunk: int | None = None, n_rows: int | None = None) -> DataFrame:
     """One row per ``seq`` of a keyed log, with ``accepted`` (the change is
     applied) and ``live`` (this insert holds the key's live row at the end).
 
     A key's live row is the admitted insert that follows its last delete.
     """
-    d, chunked = chunked_changes(log, as_of, rows_per_chunk)
-    d = d.withColumn("_st", F.when(F.col("op").isin("+", "-"), F.col("op")))
+    d, chunked = chunked_changes(log, as_of, rows_per_chunk, n_rows)
+    st = F.when(F.col("op").isin("+", "-"), F.col("op"))
     part = [key, CHUNK]
     w = Window.partitionBy(*part).orderBy("seq")
-    d = d.withColumn("_prev", F.last("_st", ignorenulls=True).over(w.rowsBetween(UNBOUNDED, -1)))
+    base = [c for c in d.columns]
+    d = d.select(*base, st.alias("_st"))
     is_del_seq = F.when(F.col("_st") == "-", F.col("seq"))
+    prev = F.last("_st", ignorenulls=True).over(w.rowsBetween(UNBOUNDED, -1))
     if not chunked:
-        d = d.withColumn("_kmd", F.max(is_del_seq).over(Window.partitionBy(*part)))
+        d = d.select(*base, "_st", prev.alias("_prev"),
+                     F.max(is_del_seq).over(Window.partitionBy(*part)).alias("_kmd"))
     else:
         summary = d.groupBy(*part).agg(
             F.max_by("_st", F.when(F.col("_st").isNotNull(), F.col("seq"))).alias("_last"),
@@ -109,13 +113,12 @@ def keyed_admission(log: DataFrame, key: str, as_of: int | None = None,
             *part,
             F.last("_last", ignorenulls=True).over(wk.rowsBetween(UNBOUNDED, -1)).alias("_carry"),
             F.max("_mdel").over(Window.partitionBy(key)).alias("_kmd"))
-        d = (d.join(summary, part, "left")
-             .withColumn("_prev", F.coalesce("_prev", "_carry")).drop("_carry"))
-    prev = F.coalesce(F.col("_prev"), F.lit("-"))
-    accepted = F.col("_st").isNotNull() & (F.col("_st") != prev)
+        d = d.select(*base, "_st", prev.alias("_prev")).join(summary, part, "left")
+        d = d.select(*base, "_st", F.coalesce("_prev", "_carry").alias("_prev"), "_kmd")
+    prev_op = F.coalesce(F.col("_prev"), F.lit("-"))
+    accepted = F.col("_st").isNotNull() & (F.col("_st") != prev_op)
     live = accepted & (F.col("_st") == "+") & (F.col("_kmd").isNull() | (F.col("seq") > F.col("_kmd")))
-    return (d.withColumn("accepted", accepted).withColumn("live", live)
-            .drop("_st", "_prev", "_kmd", CHUNK))
+    return d.select(*[c for c in base if c != CHUNK], accepted.alias("accepted"), live.alias("live"))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -142,9 +145,11 @@ def bag_admission(log: DataFrame, identity: list[str], as_of: int | None = None,
 
 
 def _prefix(d: DataFrame, identity: list[str]) -> DataFrame:
+    """Running weight ``_p`` and the lowest earlier running weight ``_mprev``
+    per (identity, chunk), in seq order."""
     w = Window.partitionBy(*identity, CHUNK).orderBy("seq")
-    d = d.withColumn("_p", F.sum("_w").over(w.rowsBetween(UNBOUNDED, 0)))
-    return d.withColumn("_mprev", F.min("_p").over(w.rowsBetween(UNBOUNDED, -1)))
+    d = d.select("*", F.sum("_w").over(w.rowsBetween(UNBOUNDED, 0)).alias("_p"))
+    return d.select("*", F.min("_p").over(w.rowsBetween(UNBOUNDED, -1)).alias("_mprev"))
 
 
 def _chunk_carry(d: DataFrame, identity: list[str]) -> DataFrame:
@@ -158,12 +163,12 @@ def _chunk_carry(d: DataFrame, identity: list[str]) -> DataFrame:
 
 def bag_snapshot(log: DataFrame, identity: list[str], as_of: int | None = None,
                  rows_per_chunk: int | None = None, base: DataFrame | None = None,
-                 base_seq: int | None = None) -> DataFrame:
+                 base_seq: int | None = None, n_rows: int | None = None) -> DataFrame:
     """Distinct rows of a bag log with ``copies``, their live copies, at least 1.
 
     With ``base`` (a snapshot taken at ``base_seq``), only later changes are
     read and the base's copies are their starting counts."""
-    d, chunked = _bag_input(log, identity, as_of, rows_per_chunk, base, base_seq)
+    d, chunked = _bag_input(log, identity, as_of, rows_per_chunk, base, base_seq, n_rows)
     d = _prefix(d, identity)
     if not chunked:
         agg = d.groupBy(*identity).agg(F.sum("_w").alias("_s"), F.min("_p").alias("_m"))
@@ -186,7 +191,7 @@ def admitted(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
 
 def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
               rows_per_chunk: int | None = None, base: DataFrame | None = None,
-              base_seq: int | None = None) -> DataFrame:
+              base_seq: int | None = None, n_rows: int | None = None) -> DataFrame:
     """Live rows of a log, optionally as of a log position.
 
     Keyed tables: one row per live key with ``seq`` of the insert that made it
@@ -197,6 +202,6 @@ def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
     spec = _spec(spec)
     if spec.keyed:
         src = _keyed_input(log, spec.column_names, as_of, base, base_seq)
-        d = keyed_admission(src, spec.key, None, rows_per_chunk)
+        d = keyed_admission(src, spec.key, None, rows_per_chunk, n_rows)
         return d.where("live").select("seq", *spec.column_names)
-    return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq)
+    return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq, n_rows)

@@ -24,10 +24,14 @@ DEFAULT_ROWS_PER_CHUNK = 4_000_000
 CHUNK = "_chunk"
 
 
-def chunk_bounds(log: DataFrame, rows_per_chunk: int | None = None) -> list[float]:
-    """Inner chunk boundaries of ``seq``; an empty list means one chunk."""
+def chunk_bounds(log: DataFrame, rows_per_chunk: int | None = None,
+                 n_rows: int | None = None) -> list[float]:
+    """Inner chunk boundaries of ``seq``; an empty list means one chunk.
+
+    ``n_rows`` (an upper bound on the log's rows) saves counting the log.
+    """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    n = log.count()
+    n = log.count() if n_rows is None else n_rows
     n_chunks = math.ceil(n / rows_per_chunk) if n else 1
     if n_chunks <= 1:
         return []
@@ -37,6 +41,15 @@ def chunk_bounds(log: DataFrame, rows_per_chunk: int | None = None) -> list[floa
     return sorted(set(cuts))
 
 
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("k"), "n") for k, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["k"]: r["n"] for r in out.collect()}
+
+
 def with_chunk(df: DataFrame, bounds: list[float]) -> DataFrame:
     """Add the chunk number, non-decreasing in ``seq``."""
     if not bounds:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.admission import live_rows
+from ..operators.scan import row_counts
 from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SUPPLIER, read_logs
 
 
@@ -24,8 +25,10 @@ class LiveTables:
 def live_tables(logs: dict[str, DataFrame], as_of: int | None = None,
                 rows_per_chunk: int | None = None) -> LiveTables:
     """Apply the admission rules to each log (optionally up to a log position)."""
+    sizes = row_counts({s.name: logs[s.name] for s in (REGION, NATION, SUPPLIER, CUSTOMER, ORDERS, LINEITEM)})
+
     def lv(spec):
-        return live_rows(logs[spec.name], spec, as_of, rows_per_chunk)
+        return live_rows(logs[spec.name], spec, as_of, rows_per_chunk, n_rows=sizes[spec.name])
     return LiveTables(lv(REGION), lv(NATION), lv(SUPPLIER), lv(CUSTOMER), lv(ORDERS), lv(LINEITEM))
 
 

@@ -14,9 +14,13 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql(name: str, live: bool = True) -> str:
+def reference_sql(name: str) -> str:
+    """A complete statement; files whose first line is ``-- raw`` read the
+    logs directly, the others are prefixed with the live-row expressions."""
     body = _read(name)
-    return f"WITH {_read('live_rows')}\n{body}" if live else body
+    if body.startswith("-- raw"):
+        return body
+    return f"WITH {_read('live_rows')}\n{body}"
 
 
 def available() -> list[str]:

@@ -67,41 +67,55 @@ def repaired_date(raw: Column) -> Column:
             .otherwise(F.coalesce(good, F.lit(BAD_DATE))))
 
 
-def _tag_checks(spec: LogSpec) -> tuple[Column, Column]:
-    """(numbers valid, line-item dates valid) for lines of one tag."""
-    nums, dates = [], []
+def _checked_fields(spec: LogSpec) -> list[tuple[int, str]]:
+    """(field position, type) of the fields of one tag that are checked."""
+    out = []
     for i, (name, typ) in enumerate(spec.columns, start=2):
-        if typ in _NUMERIC:
-            nums.append(_number_ok(_field(i), typ))
-        elif typ == "date" and spec.tag == "lineitem":
-            dates.append(_date_ok(_field(i)))
-    ok = lambda cs: reduce(lambda a, b: a & b, cs) if cs else F.lit(True)
-    return ok(nums), ok(dates)
+        if typ in _NUMERIC or (typ == "date" and spec.tag == "lineitem"):
+            out.append((i, typ))
+    return out
+
+
+def _flag(i: int, typ: str) -> str:
+    return f"_ok{i}_{typ.replace('(', '').replace(')', '').replace(',', '_')}"
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Split and check every line: line_id, line, tag, op, status and the
-    field array ``_f``.  ``status`` is ``ok``, ``dropped`` or a reject reason."""
+    field array ``_f``.  ``status`` is ``ok``, ``dropped`` or a reject reason.
+
+    Each distinct (position, type) check is evaluated once per line into its
+    own flag column; the status is then a small CASE over tag and flags, which
+    keeps the generated code compact.  The field array comes out of a one-row
+    generator, so filters on the status that the optimizer pushes down stop
+    at ``_f`` instead of re-splitting the line for every reference.
+    """
     line = F.col("line")
     body = F.when(line.endswith("|"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-    df = feed.select("line_id", "line", F.split(body, r"\|", -1).alias("_f"))
+    df = feed.select("line_id", "line", F.explode(F.array(F.split(body, r"\|", -1))).alias("_f"))
     n = F.size("_f")
-    tag = F.when(n >= 2, _field(1))
-    op = _field(0)
-    width, nums_case, dates_case = F, F, F
-    for s in BY_TAG.values():
-        nk, dk = _tag_checks(s)
-        width = width.when(tag == s.tag, F.lit(len(s.columns)))
-        nums_case = nums_case.when(tag == s.tag, nk)
-        dates_case = dates_case.when(tag == s.tag, dk)
-    status = (F.when(n < 2, F.lit("short_row"))
+    df = df.select("*", n.alias("_n"), F.when(n >= 2, _field(1)).alias("tag"), _field(0).alias("op"))
+    checks = sorted({c for spec in BY_TAG.values() for c in _checked_fields(spec)})
+    flags = [(_date_ok(_field(i)) if typ == "date" else _number_ok(_field(i), typ)).alias(_flag(i, typ))
+             for i, typ in checks]
+    df = df.select("*", *flags)
+    tag = F.col("tag")
+    width, nums_ok, dates_ok = F, F, F
+    for spec in BY_TAG.values():
+        fields = _checked_fields(spec)
+        nums = [F.col(_flag(i, t)) for i, t in fields if t != "date"]
+        dates = [F.col(_flag(i, t)) for i, t in fields if t == "date"]
+        width = width.when(tag == spec.tag, F.lit(len(spec.columns)))
+        nums_ok = nums_ok.when(tag == spec.tag, reduce(lambda a, b: a & b, nums) if nums else F.lit(True))
+        dates_ok = dates_ok.when(tag == spec.tag, reduce(lambda a, b: a & b, dates) if dates else F.lit(True))
+    status = (F.when(F.col("_n") < 2, F.lit("short_row"))
               .when(~tag.isin(*TAGS), F.lit("dropped"))
-              .when(~op.isin("+", "-"), F.lit("bad_op"))
-              .when(n - 2 < width, F.lit("short_row"))
-              .when(~nums_case, F.lit("bad_number"))
-              .when(~dates_case, F.lit("bad_date"))
+              .when(~F.col("op").isin("+", "-"), F.lit("bad_op"))
+              .when(F.col("_n") - 2 < width, F.lit("short_row"))
+              .when(~nums_ok, F.lit("bad_number"))
+              .when(~dates_ok, F.lit("bad_date"))
               .otherwise(F.lit("ok")))
-    return df.select("line_id", "line", tag.alias("tag"), op.alias("op"), status.alias("status"), "_f")
+    return df.select("line_id", "line", "tag", "op", status.alias("status"), "_f")
 
 
 def routed(parsed: DataFrame) -> DataFrame:

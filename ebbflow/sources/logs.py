@@ -85,11 +85,10 @@ LOG_NAMES = list(SPECS)
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one change log ``<data_dir>/<name>.parquet`` with its declared columns."""
+    """Read one change log ``<data_dir>/<name>.parquet`` with its declared
+    schema, so no file footer has to be inspected to plan the read."""
     spec = SPECS[name]
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cols = ["seq", "changed_at", "op"] + spec.column_names
-    return df.select(*cols)
+    return spark.read.schema(spec.schema()).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
