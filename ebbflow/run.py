@@ -18,6 +18,7 @@ from .session import job_dir
 from .sources import feed as fd
 from .sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, SUPPLIER, read_log, read_logs
 from .sources.sinks import render_lines, write_feed_text
+from .streaming import jobs as stream_jobs
 
 YEAR = 1994
 
@@ -333,3 +334,65 @@ def changelog_render_text(spark: SparkSession, data_dir: str, out_dir: str | Non
     lines = render_lines(read_logs(spark, data_dir))
     write_feed_text(lines, out_dir or job_dir(spark, "changelog_render_text"))
     return lines
+
+
+# --- Streaming jobs (run to the end of bounded inputs) -------------------------------------
+
+def stream_guard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted changes of the six logs, admitted with keyed state as they stream."""
+    return stream_jobs.stream_guard_job(spark, data_dir, job_dir(spark, "stream_guard_job"))
+
+
+def revenue_view_stream_job(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Net revenue per nation maintained while all six logs stream in."""
+    return stream_jobs.revenue_view_stream_job(spark, data_dir, job_dir(spark, "revenue_view_stream_job"), year)
+
+
+def revenue_final_stream_job(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Revenue per nation emitted once at the end of bounded change streams."""
+    return stream_jobs.revenue_final_stream_job(spark, data_dir, job_dir(spark, "revenue_final_stream_job"), year)
+
+
+def stream_join_changes(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Weighted joined changes of the six streams, netted per joined row."""
+    return stream_jobs.stream_join_changes(spark, data_dir, job_dir(spark, "stream_join_changes"), year)
+
+
+def timed_ranking_flush(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Ranked (nation, revenue) pairs flushed every 500 ms after arrivals."""
+    return stream_jobs.timed_ranking_flush(spark, data_dir, job_dir(spark, "timed_ranking_flush"), year)
+
+
+def stream_view_changes(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Per micro-batch, the nations whose maintained revenue changed."""
+    return stream_jobs.stream_view_changes(spark, data_dir, job_dir(spark, "stream_view_changes"), year)
+
+
+def customer_order_line_tap_stream(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The customer-order-line change stream printed to the console as it runs."""
+    return stream_jobs.customer_order_line_tap(spark, data_dir, job_dir(spark, "customer_order_line_tap"), year)
+
+
+def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log position of the six logs once, as they stream."""
+    return stream_jobs.stream_dedupe_changes(spark, data_dir, job_dir(spark, "stream_dedupe_changes"))
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str, allowed_seconds: int = 3600) -> DataFrame:
+    """Late change rows flagged as the logs stream in."""
+    return stream_jobs.stream_late_rows(spark, data_dir, job_dir(spark, "stream_late_rows"), allowed_seconds)
+
+
+def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current customer table kept by merging each micro-batch."""
+    return stream_jobs.stream_current_customers(spark, data_dir, job_dir(spark, "stream_current_customers"))
+
+
+def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text feed ingested continuously into typed and reject tables."""
+    return stream_jobs.stream_ingest_job(spark, data_dir, job_dir(spark, "stream_ingest_job"))
+
+
+def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of rejected feed lines per tag and reason."""
+    return stream_jobs.stream_reject_counts(spark, data_dir, job_dir(spark, "stream_reject_counts"))
