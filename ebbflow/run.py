@@ -108,8 +108,8 @@ def join_nation_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.join_nation_supplier(load_live(spark, data_dir))
 
 
-def customer_order_line_tap(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """Net customer-order-line changes of a year (the batch form of the tap)."""
+def customer_order_lines(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Net customer-order-line rows of a year, computed in batch."""
     return links.customer_order_lines(load_live(spark, data_dir), year)
 
 
@@ -368,8 +368,9 @@ def stream_view_changes(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     return stream_jobs.stream_view_changes(spark, data_dir, job_dir(spark, "stream_view_changes"), year)
 
 
-def customer_order_line_tap_stream(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """The customer-order-line change stream printed to the console as it runs."""
+def customer_order_line_tap(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The customer-order-line change stream printed to the console as it
+    runs; returns its net per distinct key values."""
     return stream_jobs.customer_order_line_tap(spark, data_dir, job_dir(spark, "customer_order_line_tap"), year)
 
 
