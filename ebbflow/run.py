@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.admission import live_rows
-from .plans import changes, feed_jobs, links, q5, views
+from .plans import changes, estimates, feed_jobs, links, q5, views
 from .plans.live import load_live, live_tables
 from .session import job_dir
 from .sources import feed as fd
@@ -397,3 +397,26 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of rejected feed lines per tag and reason."""
     return stream_jobs.stream_reject_counts(spark, data_dir, job_dir(spark, "stream_reject_counts"))
+
+
+# --- Estimates ---------------------------------------------------------------------------------
+
+def approx_distinct_customers_by_nation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Distinct customers per nation among standard Q5 rows, by sketch."""
+    return estimates.approx_distinct_customers_by_nation(load_live(spark, data_dir), year)
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Median and 90th percentile of line revenue per nation."""
+    return estimates.approx_line_revenue_quantiles(load_live(spark, data_dir), year)
+
+
+def approx_hot_suppliers(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    """Suppliers carrying at least 1% of line-item change rows, in one pass."""
+    return estimates.approx_hot_suppliers(read_log(spark, data_dir, LINEITEM.name), threshold)
+
+
+def sampled_revenue_by_nation(spark: SparkSession, data_dir: str, year: int = YEAR,
+                              fraction: float = 0.1) -> DataFrame:
+    """Standard Q5 revenue per nation from a sample of line items, with a confidence interval."""
+    return estimates.sampled_revenue_by_nation(load_live(spark, data_dir), year, fraction)
