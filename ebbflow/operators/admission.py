@@ -74,16 +74,16 @@ def _bag_input(log: DataFrame, identity: list[str], as_of, rows_per_chunk,
     return with_chunk(d, bounds), bool(bounds)
 
 
-def _keyed_input(log: DataFrame, spec_cols: list[str], as_of, base: DataFrame | None,
+def _keyed_input(log: DataFrame, cols: list[str], as_of, base: DataFrame | None,
                  base_seq: int | None) -> DataFrame:
+    log = log.select("seq", "op", *cols)
     if as_of is not None:
         log = log.where(F.col("seq") <= F.lit(as_of))
     if base is None:
         return log
     later = log.where(F.col("seq") > F.lit(base_seq))
-    b = base.select("seq", F.lit(None).cast("timestamp").alias("changed_at"), F.lit("+").alias("op"),
-                    *spec_cols)
-    return later.select("seq", "changed_at", "op", *spec_cols).unionByName(b)
+    b = base.select("seq", F.lit("+").alias("op"), *cols)
+    return later.unionByName(b)
 
 
 def keyed_admission(log: DataFrame, key: str, as_of: int | None = None,
@@ -191,17 +191,23 @@ def admitted(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
 
 def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
               rows_per_chunk: int | None = None, base: DataFrame | None = None,
-              base_seq: int | None = None, n_rows: int | None = None) -> DataFrame:
+              base_seq: int | None = None, n_rows: int | None = None,
+              columns: list[str] | None = None) -> DataFrame:
     """Live rows of a log, optionally as of a log position.
 
     Keyed tables: one row per live key with ``seq`` of the insert that made it
     live and that insert's values.  Bags: one row per distinct live row with
     ``copies``.  With ``base``, the live rows at ``base_seq`` (as this function
     returns them) stand in for all changes up to that position.
+
+    ``columns`` limits a keyed table to the columns a query needs (the key is
+    always kept).  Copies are identical in every column, so deduplicating the
+    projection is exact, and the Parquet scan reads only those columns.
     """
     spec = _spec(spec)
     if spec.keyed:
-        src = _keyed_input(log, spec.column_names, as_of, base, base_seq)
+        cols = spec.column_names if columns is None else [spec.key] + [c for c in columns if c != spec.key]
+        src = _keyed_input(log, cols, as_of, base, base_seq)
         d = keyed_admission(src, spec.key, None, rows_per_chunk, n_rows)
-        return d.where("live").select("seq", *spec.column_names)
+        return d.where("live").select("seq", *cols)
     return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq, n_rows)

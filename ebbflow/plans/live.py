@@ -22,13 +22,29 @@ class LiveTables:
     lineitem: DataFrame
 
 
+# Columns of the keyed tables that the revenue queries use.
+QUERY_COLUMNS = {
+    REGION.name: ["r_regionkey", "r_name"],
+    NATION.name: ["n_nationkey", "n_name", "n_regionkey"],
+    SUPPLIER.name: ["s_suppkey", "s_nationkey"],
+    CUSTOMER.name: ["c_custkey", "c_nationkey", "c_mktsegment"],
+    ORDERS.name: ["o_orderkey", "o_custkey", "o_orderdate"],
+}
+
+
 def live_tables(logs: dict[str, DataFrame], as_of: int | None = None,
-                rows_per_chunk: int | None = None) -> LiveTables:
-    """Apply the admission rules to each log (optionally up to a log position)."""
+                rows_per_chunk: int | None = None, all_columns: bool = False) -> LiveTables:
+    """Apply the admission rules to each log (optionally up to a log position).
+
+    Keyed tables keep only the columns the revenue queries use unless
+    ``all_columns`` is set; line items always keep their whole rows, which
+    are their identity.
+    """
     sizes = row_counts({s.name: logs[s.name] for s in (REGION, NATION, SUPPLIER, CUSTOMER, ORDERS, LINEITEM)})
 
     def lv(spec):
-        return live_rows(logs[spec.name], spec, as_of, rows_per_chunk, n_rows=sizes[spec.name])
+        cols = None if all_columns else QUERY_COLUMNS.get(spec.name)
+        return live_rows(logs[spec.name], spec, as_of, rows_per_chunk, n_rows=sizes[spec.name], columns=cols)
     return LiveTables(lv(REGION), lv(NATION), lv(SUPPLIER), lv(CUSTOMER), lv(ORDERS), lv(LINEITEM))
 
 

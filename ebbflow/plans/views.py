@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import in_year, line_revenue, weight
 from ..operators.admission import live_rows
 from ..sources.logs import LINEITEM, LOG_NAMES, SPECS
-from .live import LiveTables, live_tables
+from .live import QUERY_COLUMNS, LiveTables, live_tables
 from .q5 import q5_standard
 
 
@@ -57,14 +57,15 @@ def write_base(spark: SparkSession, live: LiveTables, path: str) -> LiveTables:
 
 
 def advance(logs: dict[str, DataFrame], base: LiveTables | None, base_seq: int | None,
-            to_seq: int, rows_per_chunk: int | None = None) -> LiveTables:
+            to_seq: int, rows_per_chunk: int | None = None, all_columns: bool = False) -> LiveTables:
     """Live rows at ``to_seq`` from a base at ``base_seq`` plus the changes in
     between (from nothing when ``base`` is None)."""
     out = {}
     for name in LOG_NAMES:
         spec = SPECS[name]
         b = getattr(base, spec.tag) if base is not None else None
-        out[spec.tag] = live_rows(logs[name], spec, to_seq, rows_per_chunk, b, base_seq)
+        cols = None if all_columns else QUERY_COLUMNS.get(name)
+        out[spec.tag] = live_rows(logs[name], spec, to_seq, rows_per_chunk, b, base_seq, columns=cols)
     return LiveTables(**out)
 
 
@@ -109,7 +110,7 @@ def snapshot_compaction(spark: SparkSession, logs: dict[str, DataFrame], work_di
     base table and report table_name, live_rows, last_seq per log."""
     if as_of is None:
         as_of = last_position(logs)
-    live = write_base(spark, advance(logs, None, None, as_of, rows_per_chunk), work_dir)
+    live = write_base(spark, advance(logs, None, None, as_of, rows_per_chunk, all_columns=True), work_dir)
     parts = []
     for name in LOG_NAMES:
         spec = SPECS[name]
