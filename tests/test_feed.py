@@ -137,3 +137,20 @@ def test_result_lines_format(spark):
     df = spark.createDataFrame([("A", Decimal("12345678.5"), 3), ("B", None, 0)],
                                "n_name string, revenue decimal(38,2), total_records long")
     assert sorted(r.value for r in result_lines(df).collect()) == ["(A,12345678.50,3)", "(B,null,0)"]
+
+
+def test_text_feed_keeps_file_order(spark, data_root, scratch):
+    from ebbflow.sources.text import read_text_feed
+    feed = spark.read.parquet(f"{data_root}/sf0.001/feed_lines.parquet")
+    expected = [r.line for r in feed.orderBy("line_id").collect()]
+    feed.orderBy("line_id").repartition(1).select("line").write.text(f"{scratch}/one")
+    feed.repartitionByRange(3, "line_id").sortWithinPartitions("line_id").select("line").write.text(f"{scratch}/three")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for folder in ("one", "three"):
+            got = read_text_feed(spark, f"{scratch}/{folder}")
+            ids = got.select("line_id").distinct().count()
+            assert ids == got.count() == len(expected)
+            assert [r.line for r in got.orderBy("line_id").collect()] == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
