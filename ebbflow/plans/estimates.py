@@ -13,18 +13,24 @@ from .q5 import DEFAULT_YEAR, local_suppliers, local_totals, sales
 
 
 def approx_distinct_customers_by_nation(live: LiveTables, year: int = DEFAULT_YEAR,
-                                        rel_err: float = 0.002) -> DataFrame:
+                                        rel_err: float = 0.01) -> DataFrame:
     """Distinct customers per nation among the standard joined rows, by
-    HyperLogLog++ with relative standard deviation ``rel_err``: n_name, est_customers.
-
-    At 0.2% the sketch has 2^20 registers (about 0.75 MB per nation and task),
-    so two customers rarely share a register even in small nations, where a
-    5% bound leaves no room for error.  Sales are first reduced to one row per
-    (supplier, nation, customer), so the sketch sees each customer once per
-    supplier."""
+    HyperLogLog++: n_name, est_customers.
+
+    Two sketches (relative standard deviation ``rel_err`` each, 16 KB per
+    nation and task at 1%) read the customer key under two encodings, so their
+    registers come from unrelated hashes; the estimate is the larger of the two.
+    For small nations, where a 5% bound leaves no room for error, a count is
+    low only when two customers share a register, and that now has to happen
+    in both sketches at once.  Sales are first reduced to one row per
+    (supplier, nation, customer), so the sketches see each customer once per
+    supplier.
+    """
     t = local_totals(live, year, None, [("c_custkey", F.col("c_custkey"))], ("n_name", "c_custkey"))
+    other = F.concat(F.lit("customer:"), F.col("c_custkey").cast("string"))
     return t.groupBy("n_name").agg(
-        F.approx_count_distinct("c_custkey", rel_err).cast("double").alias("est_customers"))
+        F.greatest(F.approx_count_distinct("c_custkey", rel_err),
+                   F.approx_count_distinct(other, rel_err)).cast("double").alias("est_customers"))
 
 
 def local_lines(live: LiveTables, year: int = DEFAULT_YEAR) -> DataFrame:
