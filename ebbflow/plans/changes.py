@@ -101,17 +101,21 @@ def changelog_stats(logs: dict[str, DataFrame], rows_per_chunk: int | None = Non
     parts = []
     for name, spec in SPECS.items():
         d = _decisions(logs[name], name, rows_per_chunk)
-        s = d.groupBy("table_name").agg(
-            F.sum("copies").cast("long").alias("rows"),
-            F.count(F.lit(1)).cast("long").alias("seqs"),
-            F.count(F.when(F.col("op") == "+", 1)).cast("long").alias("inserts"),
-            F.count(F.when(F.col("op") == "-", 1)).cast("long").alias("deletes"),
-            F.count(F.when(F.col("accepted"), 1)).cast("long").alias("applied"),
-            F.count(F.when(~F.col("accepted"), 1)).cast("long").alias("ignored"))
+        aggs = [F.sum("copies").cast("long").alias("rows"),
+                F.count(F.lit(1)).cast("long").alias("seqs"),
+                F.count(F.when(F.col("op") == "+", 1)).cast("long").alias("inserts"),
+                F.count(F.when(F.col("op") == "-", 1)).cast("long").alias("deletes"),
+                F.count(F.when(F.col("accepted"), 1)).cast("long").alias("applied"),
+                F.count(F.when(~F.col("accepted"), 1)).cast("long").alias("ignored")]
+        if spec.keyed:
+            # the live rows of a keyed log are flagged on its decisions already
+            parts.append(d.groupBy("table_name").agg(
+                *aggs, F.count(F.when(F.col("live"), 1)).cast("long").alias("live_rows")))
+            continue
+        s = d.groupBy("table_name").agg(*aggs)
         live = live_rows(logs[name], spec, rows_per_chunk=rows_per_chunk)
-        n = (live.agg(F.sum("copies").alias("n")) if not spec.keyed
-             else live.agg(F.count(F.lit(1)).alias("n")))
-        n = n.select(F.lit(name).alias("table_name"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("live_rows"))
+        n = live.agg(F.sum("copies").alias("n")).select(
+            F.lit(name).alias("table_name"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("live_rows"))
         parts.append(s.join(n, "table_name", "left"))
     return reduce(DataFrame.unionByName, parts)
 
