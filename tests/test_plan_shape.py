@@ -16,3 +16,13 @@ def test_q5_plan_stays_in_the_jvm_and_prunes_columns(spark, data_root):
     orders = [s for s in schemas if "o_orderkey" in s]
     assert orders and all("o_comment" not in s for s in orders)
     assert df.count() > 0
+
+
+def test_top_k_limits_rows_before_the_shuffle(spark, data_root):
+    df = run.top_suppliers_per_nation(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
+    ranks = {}
+    for r in df.collect():
+        ranks.setdefault(r.n_name, []).append(r.rank)
+    assert ranks and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in ranks.values())
