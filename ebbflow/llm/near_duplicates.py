@@ -24,6 +24,8 @@ from ebbflow.llm.staging import documents, staged
 EMPTY = np.uint64(2**64 - 1)
 #: A pair at a similarity of 0.85 shares no band with a probability of about 1e-9, at 0.8 of 3e-6.
 BANDS, ROWS = 42, 6
+#: Coordinates, one byte each, of the sketches that are compared within groups.
+FINE = 1024
 #: The most members of a group, and of each half of a pair of blocks, that one call compares.
 BLOCK = 2048
 
@@ -65,20 +67,18 @@ def bands(coordinates: np.ndarray, number: int) -> np.ndarray:
 def _sketched(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, lists, briefs = [], [], [], []
+            sizes, keys, lists = [], [], []
             for text in batch["text"]:
                 items = shingles(text.as_py(), words)
                 sizes.append(len(items))
                 keys.append(xxh3_128_digest(items.tobytes()))
-                coordinates = sketch(items, BANDS * ROWS)
-                lists.append(bands(coordinates, BANDS) if len(items) else np.empty(0, np.int64))
-                briefs.append(coordinates.astype(np.uint8).tobytes())
+                lists.append(bands(sketch(items, BANDS * ROWS), BANDS) if len(items) else np.empty(0, np.int64))
             ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
             flat = np.concatenate(lists) if lists else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(briefs, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "bands", "brief"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                ["doc_id", "n_shingles", "set_key", "bands"])
     return run
 
 
@@ -97,11 +97,22 @@ def _confirmed(words: int, percent: int):
     return run
 
 
+def _brief(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            briefs = [sketch(shingles(text.as_py(), words), FINE).astype(np.uint8).tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(briefs, pa.binary())], ["node", "brief"])
+    return run
+
+
 def _likely(percent: int):
     """Pairs of a group that lie in different components and whose sketches
     agree as often as those of similar sets do, less five standard deviations."""
     share = percent / 100
-    enough = BANDS * ROWS * share - 5 * (BANDS * ROWS * share * (1 - share)) ** 0.5
+
+    def agree(briefs: np.ndarray, one: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+        enough = size * share - 5 * (size * share * (1 - share)) ** 0.5
+        return rows[(briefs[rows, :size] == one[:size]).sum(axis=1) >= enough]
 
     def run(rows):
         rows = rows.sort_by([("part", "ascending"), ("node", "ascending")])
@@ -113,7 +124,7 @@ def _likely(percent: int):
             rest = slice(np.searchsorted(part, part[i], "right") if halves else i + 1, None)
             fits = np.flatnonzero((component[rest] != component[i])
                                   & (100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])))
-            near = fits[(briefs[rest][fits] == briefs[i]).sum(axis=1) >= enough]
+            near = agree(briefs[rest], briefs[i], agree(briefs[rest], briefs[i], fits, FINE // 4), FINE)
             found.append((np.full(len(near), node[i]), node[rest][near]))
         ends = np.concatenate(found, axis=1)
         return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
@@ -146,13 +157,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     sketches = staged(docs.mapInArrow(
-        _sketched(words), f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>, brief binary"), "near-sketches")
+        _sketched(words), f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>"), "near-sketches")
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = staged(filled.groupBy("set_key").agg(F.min("doc_id").alias("node")), "near-classes")
     listed = (filled.join(classes, (filled["set_key"] == classes["set_key"]) & (filled["doc_id"] == classes["node"]), "left_semi")
-              .select(F.col("doc_id").alias("node"), "n_shingles", "brief", F.explode("bands").alias("band")))
-    shared = listed.drop("brief").groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = staged(listed.drop("brief").join(shared.select("band", "hub"), "band"), "near-members")
+              .select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("band")))
+    shared = listed.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    members = staged(listed.join(shared.select("band", "hub"), "band"), "near-members")
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     texts = staged(docs.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
 
@@ -166,7 +177,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sides = members.join(label, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     apart = (sides.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
              .where("low < high AND n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    briefs = filled.select(F.col("doc_id").alias("node"), "brief")
+    briefs = texts.select("doc_id", "text").mapInArrow(_brief(words), f"node {kind}, brief binary")
     blocks = (sides.join(apart, "band").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) AS int)"))
               .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).join(briefs, "node")
               .groupBy("band", F.least("part", "other"), F.greatest("part", "other")))

@@ -102,11 +102,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of a part that at least two documents have, listed by document."""
     for table in _by_part(batches):
         doc, gram = _flat(table, "doc"), _flat(table, "gram")
-        order = np.lexsort((doc, gram))
+        order = np.argsort(gram)
         doc, gram = doc[order], gram[order]
         first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-        last = np.append(first[1:], len(gram)) - 1
-        several = np.repeat(doc[first] < doc[last], last - first + 1)
+        several = np.repeat(np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first), np.diff(first, append=len(gram)))
         doc, gram = doc[several], gram[several]
         order = np.argsort(doc, kind="stable")
         ids, starts = np.unique(doc[order], return_index=True)
@@ -142,10 +141,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         strings = strings[np.repeat(np.cumsum(lengths) - lengths, counts) + within]
         doc, at = np.repeat(doc, counts), np.repeat(start, counts) + within
-        order = np.lexsort((doc, strings))
-        new = np.append(True, strings[order][1:] != strings[order][:-1])
-        smallest = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-        later = order[doc[order] > smallest]
+        order = np.argsort(strings)
+        strings, holders = strings[order], doc[order]
+        first = np.flatnonzero(np.append(True, strings[1:] != strings[:-1]))
+        smallest = np.repeat(np.minimum.reduceat(holders, first), np.diff(first, append=len(order)))
+        later = order[holders > smallest]
         later = later[np.lexsort((at[later], doc[later]))]
         doc, at = doc[later], at[later]
         if len(at):
