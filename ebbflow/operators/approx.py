@@ -37,15 +37,17 @@ def misra_gries_fn(col: str, k: int):
     return summarize
 
 
-def heavy_hitters(df: DataFrame, col: str, threshold: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, threshold: float, k: int | None = None) -> DataFrame:
     """Keys whose share of non-null ``col`` values is at least ``threshold``,
     estimated in one pass: ``key``, ``est_share``.
 
     Partition summaries are merged by adding counts, so each estimate is low
     by at most 1/(k+1) of all rows.  Keys are reported when their estimate
     reaches ``threshold - 1/(k+1)``: every key at the threshold is reported,
-    and none below ``threshold - 2/(k+1)``.
+    and none below ``threshold - 2/(k+1)``.  Without ``k``, as many counters
+    are kept as make the error a twentieth of the threshold.
     """
+    k = k or math.ceil(20 / threshold)
     summaries = df.select(F.col(col).cast("long").alias(col)).mapInPandas(
         misra_gries_fn(col, k), "key long, count long")
     merged = summaries.groupBy("key").agg(F.sum("count").alias("count"))

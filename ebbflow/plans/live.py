@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.admission import live_rows
 from ..operators.scan import row_counts
-from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SUPPLIER, read_logs
+from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SUPPLIER, read_log, read_logs
 
 
 @dataclass
@@ -38,16 +38,20 @@ def live_tables(logs: dict[str, DataFrame], as_of: int | None = None,
 
     Keyed tables keep only the columns the revenue queries use unless
     ``all_columns`` is set; line items always keep their whole rows, which
-    are their identity.
+    are their identity.  Tables whose log is not given are None.
     """
-    sizes = row_counts({s.name: logs[s.name] for s in (REGION, NATION, SUPPLIER, CUSTOMER, ORDERS, LINEITEM)})
+    sizes = row_counts(logs)
 
     def lv(spec):
+        if spec.name not in logs:
+            return None
         cols = None if all_columns else QUERY_COLUMNS.get(spec.name)
         return live_rows(logs[spec.name], spec, as_of, rows_per_chunk, n_rows=sizes[spec.name], columns=cols)
     return LiveTables(lv(REGION), lv(NATION), lv(SUPPLIER), lv(CUSTOMER), lv(ORDERS), lv(LINEITEM))
 
 
 def load_live(spark: SparkSession, data_dir: str, as_of: int | None = None,
-              rows_per_chunk: int | None = None) -> LiveTables:
-    return live_tables(read_logs(spark, data_dir), as_of, rows_per_chunk)
+              rows_per_chunk: int | None = None, tables: tuple = ()) -> LiveTables:
+    """The live tables of a folder; only those of ``tables`` (log specs), if given, are read."""
+    logs = {t.name: read_log(spark, data_dir, t.name) for t in tables} if tables else read_logs(spark, data_dir)
+    return live_tables(logs, as_of, rows_per_chunk)

@@ -126,41 +126,46 @@ def snapshot_compaction(spark: SparkSession, logs: dict[str, DataFrame], work_di
 class CurrentTable:
     """A stored table of the live rows of a keyed log, kept by merging batches.
 
-    Each merge writes a new version folder ``v<N>`` with the live rows, then
-    appends (version, applied) to the ``versions`` table, which is the commit
-    point.  Changes at or below the applied log position are skipped, so
-    replaying a batch leaves the table unchanged; a merge deletes, then
-    inserts, by key following the admission rules.  Only Spark readers and
-    writers touch the folder, so it may live on any cluster file system.
+    Each merge writes a new version folder ``v<N>`` with what can still
+    matter of every key's history, its last delete and the inserts after it,
+    then appends (version, applied) to the ``versions`` table, which is the
+    commit point.  The live row is the earliest insert after the last delete,
+    so batches may come in any order, and a replayed batch changes nothing.
+    Only Spark readers and writers touch the folder, so it may live on any
+    cluster file system.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec):
         self.spark, self.path, self.spec = spark, path.rstrip("/"), spec
 
-    def read(self) -> tuple[DataFrame | None, int | None]:
+    def _last(self) -> tuple[DataFrame | None, int, int | None]:
+        """The stored changes, their version and the largest position applied."""
         try:
             versions = self.spark.read.parquet(f"{self.path}/versions")
-        except AnalysisException:
-            return None, None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None, 0, None
         last = versions.orderBy(F.col("version").desc()).first()
-        if last is None:
-            return None, None
-        return self.spark.read.parquet(f"{self.path}/v{last['version']}"), last["applied"]
-
-    def merge(self, changes: DataFrame, rows_per_chunk: int | None = None) -> DataFrame | None:
-        current, applied = self.read()
-        if applied is not None:
-            changes = changes.where(F.col("seq") > F.lit(applied))
+        return self.spark.read.parquet(f"{self.path}/v{last['version']}"), last["version"], last["applied"]
+
+    def read(self) -> tuple[DataFrame | None, int | None]:
+        changes, _, applied = self._last()
+        return (None if changes is None else live_rows(changes, self.spec)), applied
+
+    def merge(self, changes: DataFrame) -> DataFrame | None:
+        stored, version, applied = self._last()
+        changes = changes.select("seq", "op", *self.spec.column_names)
         top = changes.agg(F.max("seq")).first()[0]
         if top is None:
-            return current
-        rows = live_rows(changes, self.spec, None, rows_per_chunk, current, applied)
-        try:
-            version = self.spark.read.parquet(f"{self.path}/versions").agg(F.max("version")).first()[0] + 1
-        except AnalysisException:
-            version = 1
-        rows.write.mode("overwrite").parquet(f"{self.path}/v{version}")
-        self.spark.createDataFrame([(version, top)], "version int, applied long") \
+            return self.read()[0]
+        if stored is not None:
+            changes = stored.unionByName(changes)
+        ended = changes.where("op = '-'").groupBy(F.col(self.spec.key).alias("_key")).agg(F.max("seq").alias("_ended"))
+        kept = (changes.join(ended, F.col(self.spec.key) == F.col("_key"), "left")
+                .where("_ended IS NULL OR seq >= _ended").drop("_key", "_ended").distinct())
+        kept.write.mode("overwrite").parquet(f"{self.path}/v{version + 1}")
+        self.spark.createDataFrame([(version + 1, max(top, applied or top))], "version int, applied long") \
             .write.mode("append").parquet(f"{self.path}/versions")
         return self.read()[0]
 

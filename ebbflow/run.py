@@ -16,7 +16,7 @@ from .plans import changes, estimates, feed_jobs, links, q5, views
 from .plans.live import load_live, live_tables
 from .session import job_dir
 from .sources import feed as fd
-from .sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, SUPPLIER, read_log, read_logs
+from .sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SUPPLIER, read_log, read_logs
 from .sources.sinks import render_lines, write_feed_text
 from .streaming import jobs as stream_jobs
 
@@ -93,19 +93,19 @@ def net_revenue_unguarded(spark: SparkSession, data_dir: str, year: int = YEAR)
 # --- Joins between live tables --------------------------------------------------------
 
 def join_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.join_customer_orders(load_live(spark, data_dir))
+    return links.join_customer_orders(load_live(spark, data_dir, tables=(CUSTOMER, ORDERS)))
 
 
 def join_orders_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.join_orders_lineitem(load_live(spark, data_dir))
+    return links.join_orders_lineitem(load_live(spark, data_dir, tables=(ORDERS, LINEITEM)))
 
 
 def join_region_nation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.join_region_nation(load_live(spark, data_dir))
+    return links.join_region_nation(load_live(spark, data_dir, tables=(REGION, NATION)))
 
 
 def join_nation_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.join_nation_supplier(load_live(spark, data_dir))
+    return links.join_nation_supplier(load_live(spark, data_dir, tables=(REGION, NATION, SUPPLIER)))
 
 
 def customer_order_lines(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -162,12 +162,12 @@ def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Orphans and arrival order ---------------------------------------------------------
 
 def orphan_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = read_logs(spark, data_dir)
+    logs = {t.name: read_log(spark, data_dir, t.name) for t in (ORDERS, LINEITEM)}
     return links.orphan_line_items(live_tables(logs), logs[ORDERS.name])
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.orphan_orders(load_live(spark, data_dir))
+    return links.orphan_orders(load_live(spark, data_dir, tables=(CUSTOMER, ORDERS)))
 
 
 def children_before_parents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,6 +182,17 @@ def test_current_table_merge_replay(spark, small, scratch):
     _, live = brute.decisions("customer_changes", logs["customer_changes"])
     assert {r[1] for r in after} == {r["c_custkey"] for r in live}
     assert {(r[0], r[1]) for r in after} == {(r["seq"], r["c_custkey"]) for r in live}
+    reverse = CurrentTable(spark, f"{scratch}/reverse", CUSTOMER)
+    for part in (second, first, second):  # later half first, then a replay
+        reverse.merge(part)
+    assert {tuple(r) for r in reverse.read()[0].collect()} == after
+
+
+def test_joins_read_only_their_own_logs(spark, small, scratch):
+    d, _ = small
+    for name in ("region_changes", "nation_changes"):
+        spark.read.parquet(f"{d}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    assert run.join_region_nation(spark, scratch).count() == run.join_region_nation(spark, d).count() > 0
 
 
 def test_compaction_then_changes_equals_full_log(spark, small, scratch):
