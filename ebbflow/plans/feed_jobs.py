@@ -15,12 +15,14 @@ from .q5 import nation_pairs, q5_standard
 
 def stage_feed(spark: SparkSession, feed: DataFrame, path: str, strict: bool = False) -> DataFrame:
     """Parse and check the feed once and store it partitioned by tag, so that
-    each typed table reads only its own partition."""
+    each typed table reads only its own partition.  Lines with an unknown tag
+    are not stored."""
     parsed = fd.parse_feed(feed)
     if strict:
         parsed = fd.strict(parsed)
+    parsed = parsed.where("status <> 'dropped'")
     parsed.write.mode("overwrite").partitionBy("tag").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
@@ -37,6 +39,13 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, out_dir: str, strict: bool
     return fd.ingest_counts(staged)
 
 
+def ingest_table(spark: SparkSession, feed: DataFrame, tag: str, path: str) -> DataFrame:
+    """Write the typed change table of one tag alone and read it back."""
+    table = fd.typed(fd.parse_feed(feed), tag)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def feed_logs(staged: DataFrame) -> dict[str, DataFrame]:
     """The staged feed as six change logs ordered by line id."""
     return {BY_TAG[t].name: fd.as_change_log(fd.typed(staged, t), t) for t in BY_TAG}
@@ -46,13 +55,18 @@ def feed_revenue(spark: SparkSession, feed: DataFrame, work_dir: str, year: int
                  match: str = "standard") -> DataFrame:
     """Revenue per nation from the text feed: validate, type, admit with the
     line id as order, join net of deletes; write ``(name,revenue,count)`` lines.
+    The typed tables and the rejected lines stay in ``work_dir`` too.
 
     ``match='standard'`` is standard Q5 (the line's supplier must be in the
     customer's nation); ``match='nation'`` pairs a line with every live
     supplier of its customer's nation.
     """
-    staged = stage_feed(spark, feed, f"{work_dir}/routed")
-    live = live_tables(feed_logs(staged))
+    ingest_feed(spark, feed, work_dir)
+    logs = {spec.name: fd.as_change_log(spark.read.schema(f"line_id long, w int, {spec.ddl}").parquet(f"{work_dir}/{tag}"), tag)
+            for tag, spec in BY_TAG.items()}
+    live = live_tables(logs)
     result = q5_standard(live, year) if match == "standard" else nation_pairs(live, year, "nation")
+    result.write.mode("overwrite").parquet(f"{work_dir}/revenue")
+    result = spark.read.schema(result.schema).parquet(f"{work_dir}/revenue")
     write_result_lines(result, f"{work_dir}/result")
     return result

@@ -268,10 +268,7 @@ def changelog_route(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _ingest(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
-    out = job_dir(spark, f"ingest_{tag}")
-    staged = feed_jobs.stage_feed(spark, _feed(spark, data_dir), f"{out}/routed")
-    fd.typed(staged, tag).write.mode("overwrite").parquet(f"{out}/{tag}")
-    return spark.read.parquet(f"{out}/{tag}")
+    return feed_jobs.ingest_table(spark, _feed(spark, data_dir), tag, job_dir(spark, f"ingest_{tag}"))
 
 
 def ingest_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,9 +299,10 @@ def feed_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """Rejected feed lines with their reason, written to a quarantine table;
     ``strict`` fails the run on the first reject instead."""
     out = job_dir(spark, "feed_quarantine")
-    staged = feed_jobs.stage_feed(spark, _feed(spark, data_dir), f"{out}/routed", strict)
-    fd.quarantine(staged).write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/rejects")
+    parsed = fd.parse_feed(_feed(spark, data_dir))
+    rejects = fd.quarantine(fd.strict(parsed) if strict else parsed)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.schema(rejects.schema).parquet(f"{out}/rejects")
 
 
 def order_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ class LogSpec:
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
+    @property
+    def ddl(self) -> str:
+        """The table's own columns as a Spark schema string."""
+        return ", ".join(f"{c} {t}" for c, t in self.columns)
+
     @property
     def key(self) -> str | None:
         return self.columns[0][0] if self.keyed else None
