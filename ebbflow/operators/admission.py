@@ -210,4 +210,7 @@ def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
         src = _keyed_input(log, cols, as_of, base, base_seq)
         d = keyed_admission(src, spec.key, None, rows_per_chunk, n_rows)
         return d.where("live").select("seq", *cols)
+    if spec.spread and base is None:
+        # Copies, equal rows and the lines of an order then meet in one shuffle.
+        log = log.repartition(spec.spread)
     return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq, n_rows)

@@ -20,6 +20,7 @@ class LogSpec:
     tag: str           # table tag in the text change feed
     columns: tuple     # (column, Spark SQL type) in feed order
     keyed: bool = True  # keyed by the first column, else a bag of whole rows
+    spread: str | None = None  # for a bag: a column of its rows that few rows share
 
     @property
     def column_names(self) -> list[str]:
@@ -82,7 +83,7 @@ LINEITEM = LogSpec("lineitem_changes", "lineitem", (
     ("l_tax", "decimal(4,2)"), ("l_returnflag", "string"), ("l_linestatus", "string"),
     ("l_shipdate", "date"), ("l_commitdate", "date"), ("l_receiptdate", "date"),
     ("l_shipinstruct", "string"), ("l_shipmode", "string"), ("l_comment", "string")),
-    keyed=False)
+    keyed=False, spread="l_orderkey")
 
 SPECS: dict[str, LogSpec] = {s.name: s for s in (REGION, NATION, SUPPLIER, CUSTOMER, ORDERS, LINEITEM)}
 BY_TAG: dict[str, LogSpec] = {s.tag: s for s in SPECS.values()}

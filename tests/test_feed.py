@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ebbflow.plans.feed_jobs import feed_logs, ingest_feed
+from ebbflow.plans.feed_jobs import feed_logs, feed_revenue, ingest_feed
 from ebbflow.plans.live import live_tables
 from ebbflow.plans.q5 import nation_pairs, q5_standard
 from ebbflow.sources import feed as fd
@@ -154,3 +154,15 @@ def test_text_feed_keeps_file_order(spark, data_root, scratch):
             assert [r.line for r in got.orderBy("line_id").collect()] == expected
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_unknown_tags_appear_nowhere_and_an_empty_feed_gives_empty_tables(spark, scratch):
+    # Made-up lines: an empty tag, an unknown one, one without fields.
+    odd = feed_df(spark, "+||x|\n+|part|1|x|\nno fields\n+|region|1|ASIA|c|")
+    counts = {r.table_name: tuple(r)[1:] for r in ingest_feed(spark, odd, f"{scratch}/odd").collect()}
+    assert counts == {"region": (1, 0, 0), None: (0, 0, 1)}
+    assert spark.read.parquet(f"{scratch}/odd/routed").count() == 2
+    assert ingest_feed(spark, odd.limit(0), f"{scratch}/none").collect() == []
+    assert feed_revenue(spark, odd.limit(0), f"{scratch}/revenue").collect() == []
+    assert feed_revenue(spark, feed_df(spark, SMALL_FEED), f"{scratch}/small").count() == 2
+    assert spark.read.parquet(f"{scratch}/small/lineitem").count() == 4

@@ -26,3 +26,11 @@ def test_top_k_limits_rows_before_the_shuffle(spark, data_root):
     for r in df.collect():
         ranks.setdefault(r.n_name, []).append(r.rank)
     assert ranks and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in ranks.values())
+
+
+def test_line_items_are_shuffled_once(spark, data_root):
+    df = run.q5_standard(spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    first = plan[:plan.index("Initial Plan")] if "Initial Plan" in plan else plan
+    assert len(re.findall(r"Exchange hashpartitioning\(l_(?:orderkey|partkey)[^\n]*", first)) == 1
