@@ -14,8 +14,9 @@ taken in ``seq`` order:
   admitted exactly when P_i >= min(0, min_{j<i} P_j), and the live copies at
   the end are P_last - min(0, min P).
 
-Both are computed as chunked window scans (see ``scan``), so a hot key or a
-hot group of identical rows is split over many tasks.
+Both are computed as chunked window scans (see ``scan``), so a hot key is split
+over many tasks.  Live line items are the exception: their log is shuffled once,
+by order, so all changes to the lines of one order meet in one task.
 """
 
 from __future__ import annotations
