@@ -212,14 +212,17 @@ def test_segmentations_are_the_best_and_decode(docs, rows):
     rng = random.Random(2)
     for _ in range(60):
         text = "".join(rng.choices("the on aé\n一  ▁<s>", k=rng.randint(1, 9)))
-        steps, every = pieces.steps(" " + text), []
+        every = []
 
-        def search(end, score, steps=steps, every=every):
-            if not end:
+        def search(rest, score, every=every):
+            if not rest:
                 every.append(score)
-            for start, more, _ in steps[end]:
-                search(start, score + more)
-        search(len(text) + 1, 0.0)
+            elif rest[0] not in pieces.ids:
+                search(rest[1:], score + pieces.byte_score * len(rest[0].encode()))
+            for end in range(1, len(rest) + 1):
+                if rest[:end] in pieces.ids:
+                    search(rest[end:], score + pieces.scores[pieces.ids[rest[:end]]])
+        search(" " + text, 0)
         found = Encoder(pieces, 4).n_best(text)
         assert np.allclose([score for score, _ in found], sorted(every, reverse=True)[:4])
         assert all(pieces.decode(ids) == text for _, ids in found)
