@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +28,29 @@ PLACE = np.uint64((1 << 28) - 1)
 PARTS = 4
 
 
-def _wider(hashes: np.ndarray, step: int) -> np.ndarray:
-    """Hashes of strings that start at the same places and end ``step`` bytes later."""
-    return mixed(mixed(hashes[:-step]) + hashes[step:])
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The 8 bytes from each place on, as one number."""
+    pairs = (data[:-1].astype(np.uint64) << np.uint64(8)) | data[1:]
+    fours = (pairs[:-2] << np.uint64(16)) | pairs[2:]
+    return (fours[:-4] << np.uint64(32)) | fours[4:]
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes from each place on."""
-    pairs = (data[:-1].astype(np.uint64) << np.uint64(8)) | data[1:]
-    fours = (pairs[:-2] << np.uint64(16)) | pairs[2:]
-    return _wider((fours[:-4] << np.uint64(32)) | fours[4:], 8)
+    """A quick hash of the 16 bytes from each place on, good enough to choose anchors."""
+    eights = _eights(data)
+    grams = eights[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    grams += eights[8:]
+    grams ^= grams >> np.uint64(32)
+    grams *= np.uint64(0xBF58476D1CE4E5B9)
+    return grams
+
+
+def _strings(data: np.ndarray) -> np.ndarray:
+    """A strong hash of the 50 bytes from each place on."""
+    hashes = _eights(data)
+    for step in (8, 16, LENGTH - 32):
+        hashes = mixed(mixed(hashes[:-step]) + hashes[step:])
+    return hashes
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,22 +74,45 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes.view(np.uint64) % np.uint64(parts)).astype(np.int32)
 
 
-def _packed(part: np.ndarray, columns: dict[str, np.ndarray | list]) -> pa.RecordBatch:
-    """One row per part, with a list of each column's values."""
+def _packed(part: np.ndarray, columns: dict[str, np.ndarray], texts: list[bytes] | None = None) -> pa.RecordBatch:
+    """One row per part, with a list of each column's values, and its texts as one compressed string."""
     order = np.argsort(part, kind="stable")
     ids, first = np.unique(part[order], return_index=True)
-    ends = pa.array(np.append(first, len(order)).astype(np.int32))
-    values = {name: pa.ListArray.from_arrays(ends, pa.array(column).take(pa.array(order))) for name, column in columns.items()}
-    return pa.RecordBatch.from_pydict({"part": pa.array(ids, pa.int32()), **values})
+    ends = np.append(first, len(order))
+    rows = {"part": pa.array(ids, pa.int32())}
+    for name, column in columns.items():
+        rows[name] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(column[order]))
+    if texts is not None:
+        press, places = zstandard.ZstdCompressor(), order.tolist()
+        rows["text"] = pa.array([press.compress(b"".join([texts[k] for k in places[a:b]])) for a, b in pairwise(ends.tolist())], pa.binary())
+    return pa.RecordBatch.from_pydict(rows)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts made small before they are shuffled."""
+    press = zstandard.ZstdCompressor()
+    for batch in batches:
+        texts = pa.array([press.compress(text) for text in batch["text"].to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["doc"], texts], ["doc_id", "doc", "text"])
 
 
 def _list_anchors(parts: int):
+    """Each anchor once a batch, under its smallest document, in the anchor's
+    part. Anchors that documents of one batch share are known to be shared:
+    they are listed for all of these, in further parts dealt by document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(anchors(text.as_py())[0]) for text in batch["text"]]
+            found = [anchors(text)[0] for text in batch["text"].to_pylist()]
             if any(map(len, found)):
-                grams = np.concatenate(found)
-                yield _packed(_part(grams, parts), {"doc": np.repeat(batch["doc"].to_numpy(), [*map(len, found)]), "gram": grams})
+                doc, gram = np.repeat(batch["doc"].to_numpy(), [*map(len, found)]), np.concatenate(found)
+                order = np.lexsort((doc, gram))
+                doc, gram = doc[order], gram[order]
+                leads = np.append(True, gram[1:] != gram[:-1])
+                new = leads | np.append(True, doc[1:] != doc[:-1])
+                doc, gram, leads = doc[new], gram[new], leads[new]
+                known = ~leads | np.append(~leads[1:], False)
+                part = np.concatenate([_part(gram[leads], parts), parts + doc[known] % parts]).astype(np.int32)
+                yield _packed(part, {"doc": np.concatenate([doc[leads], doc[known]]), "gram": np.concatenate([gram[leads], gram[known]])})
     return run
 
 
@@ -98,70 +136,100 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in table[name].chunks])
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared(parts: int):
     """The anchors of a part that at least two documents have, listed by document."""
-    for table in _by_part(batches):
-        doc, gram = _flat(table, "doc"), _flat(table, "gram")
-        order = np.argsort(gram)
-        doc, gram = doc[order], gram[order]
-        first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-        several = np.repeat(np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first), np.diff(first, append=len(gram)))
-        doc, gram = doc[several], gram[several]
-        order = np.argsort(doc, kind="stable")
-        ids, starts = np.unique(doc[order], return_index=True)
-        ends = pa.array(np.append(starts, len(doc)).astype(np.int32))
-        yield pa.RecordBatch.from_pydict({"of_doc": pa.array(ids, pa.int64()), "grams": pa.ListArray.from_arrays(ends, pa.array(gram[order]))})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _by_part(batches):
+            doc, gram = _flat(table, "doc"), _flat(table, "gram")
+            if table["part"][0].as_py() < parts:
+                order = np.argsort(gram)
+                doc, gram = doc[order], gram[order]
+                first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+                several = np.repeat(np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first), np.diff(first, append=len(gram)))
+                doc, gram = doc[several], gram[several]
+            order = np.argsort(doc, kind="stable")
+            ids, starts = np.unique(doc[order], return_index=True)
+            ends = pa.array(np.append(starts, len(doc)).astype(np.int32))
+            yield pa.RecordBatch.from_pydict({"of_doc": pa.array(ids, pa.int64()), "grams": pa.ListArray.from_arrays(ends, pa.array(gram[order]))})
+    return run
 
 
 def _contexts(parts: int):
-    """The text around each shared anchor: all strings that the anchor belongs to."""
+    """The text around each shared anchor: all strings that the anchor belongs
+    to. Where a smaller document of the batch has the same text there, the
+    place is settled; it goes without text to a further part dealt by document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor()
         for batch in batches:
-            docs, grams, starts, texts = [], [], [], []
-            for doc, text, shared in zip(batch["doc"].to_pylist(), batch["text"].to_pylist(), batch["grams"], strict=True):
+            ids, packed, shared = batch["doc"].to_pylist(), batch["text"].to_pylist(), batch["grams"]
+            part, docs, starts, ends, texts, holder = [], [], [], [], [], {}
+            for row in np.argsort(ids, kind="stable").tolist():
+                doc, text = ids[row], expand.decompress(packed[row])
                 gram, first, last = anchors(text)
-                for k in np.flatnonzero(np.isin(gram, shared.values.to_numpy())).tolist():
-                    docs.append(doc)
-                    grams.append(gram[k])
-                    starts.append(int(first[k]))
-                    texts.append(text[first[k]:last[k] + LENGTH])
-            if docs:
-                yield _packed(_part(np.array(grams), parts), {"doc": np.array(docs, np.int64), "start": np.array(starts, np.int64), "text": texts})
+                hits = np.flatnonzero(np.isin(gram, shared[row].values.to_numpy()))
+                begins, stops = first[hits].tolist(), (last[hits] + LENGTH).tolist()
+                around = [text[a:b] for a, b in zip(begins, stops, strict=True)]
+                settled = np.array([holder.setdefault(piece, doc) < doc for piece in around], bool)
+                part.append(np.where(settled, parts + doc % parts, _part(gram[hits], parts)))
+                docs.append(np.full(len(hits), doc))
+                starts += begins
+                ends += stops
+                texts += [b"" if done else piece for piece, done in zip(around, settled.tolist(), strict=True)]
+            if texts:
+                yield _packed(np.concatenate(part), {"doc": np.concatenate(docs), "start": np.array(starts), "end": np.array(ends)}, texts)
     return run
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of string starts whose strings a smaller doc also holds."""
-    for table in _by_part(batches):
-        doc, start = _flat(table, "doc"), _flat(table, "start")
-        texts = [t for chunk in table["text"].chunks for t in chunk.flatten().to_pylist()]
-        lengths = np.array([*map(len, texts)])
-        strings = _wider(_wider(_grams(np.frombuffer(b"".join(texts), np.uint8)), 16), LENGTH - 32)
-        counts = lengths - LENGTH + 1
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        strings = strings[np.repeat(np.cumsum(lengths) - lengths, counts) + within]
-        doc, at = np.repeat(doc, counts), np.repeat(start, counts) + within
-        order = np.argsort(strings)
-        strings, holders = strings[order], doc[order]
-        first = np.flatnonzero(np.append(True, strings[1:] != strings[:-1]))
-        smallest = np.repeat(np.minimum.reduceat(holders, first), np.diff(first, append=len(order)))
-        later = order[holders > smallest]
-        later = later[np.lexsort((at[later], doc[later]))]
-        doc, at = doc[later], at[later]
-        if len(at):
-            begins = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)))
-            ends = at[np.append(begins[1:], len(at)) - 1] + LENGTH
-            yield pa.RecordBatch.from_pydict({"of_doc": doc[begins], "start": at[begins], "end": ends})
+def _later_runs(doc: np.ndarray, start: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs (doc, start, end) of strings in ``texts`` that a smaller doc also holds."""
+    lengths = np.array([*map(len, texts)])
+    counts = lengths - LENGTH + 1
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    strings = _strings(np.frombuffer(b"".join(texts), np.uint8))[np.repeat(np.cumsum(lengths) - lengths, counts) + within]
+    doc, at = np.repeat(doc, counts), np.repeat(start, counts) + within
+    order = np.argsort(strings)
+    strings, holders = strings[order], doc[order]
+    first = np.flatnonzero(np.append(True, strings[1:] != strings[:-1]))
+    smallest = np.repeat(np.minimum.reduceat(holders, first), np.diff(first, append=len(order)))
+    later = order[holders > smallest]
+    later = later[np.lexsort((at[later], doc[later]))]
+    doc, at = doc[later], at[later]
+    begins = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1))[:len(at)])
+    return doc[begins], at[begins], at[np.append(begins[1:], len(at))[:len(begins)] - 1] + LENGTH
+
+
+def _repeated(parts: int):
+    """Runs of text whose 50-byte strings a smaller doc also holds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor()
+        for table in _by_part(batches):
+            doc, start, end = _flat(table, "doc"), _flat(table, "start"), _flat(table, "end")
+            if table["part"][0].as_py() < parts:
+                joined = b"".join([expand.decompress(text) for text in table["text"].to_pylist()])
+                edges = np.append(0, np.cumsum(end - start)).tolist()
+                order = np.argsort(doc, kind="stable")
+                doc, start, end = doc[order], start[order], end[order]
+                texts = [joined[edges[k]:edges[k + 1]] for k in order.tolist()]
+                # Equal surroundings need no comparison: the smallest document keeps them, the others lose them whole.
+                holder = {}
+                settled = np.array([holder.setdefault(text, d) < d for text, d in zip(texts, doc.tolist(), strict=True)])
+                left = np.flatnonzero(~settled)
+                runs = _later_runs(doc[left], start[left], [texts[k] for k in left.tolist()])
+                doc, start, end = (np.concatenate([whole[settled], some]) for whole, some in zip((doc, start, end), runs, strict=True))
+            yield pa.RecordBatch.from_pydict({"of_doc": doc, "start": start, "end": end})
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    expand = zstandard.ZstdDecompressor()
     for batch in batches:
         rows = []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+        for packed, starts, ends in zip(batch["text"].to_pylist(), batch["starts"], batch["ends"], strict=True):
+            text = expand.decompress(packed)
             edges = np.zeros(len(text) + 1, np.int64)
-            for span in spans or ():
-                edges[span["start"]] += 1
-                edges[span["end"]] -= 1
+            if starts.is_valid:
+                np.add.at(edges, starts.values.to_numpy(), 1)
+                np.subtract.at(edges, ends.values.to_numpy(), 1)
             gone = np.cumsum(edges)[:-1] > 0
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             rows.append((len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
@@ -191,14 +259,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def grouped(rows: DataFrame) -> DataFrame:
         return rows.repartitionById(tasks, F.expr(f"part % {tasks}")).sortWithinPartitions("part")
     listed = docs.select("doc", "text").mapInArrow(_list_anchors(parts), "part int, doc array<long>, gram array<long>")
-    shared = staged(grouped(listed).mapInArrow(_shared, "of_doc long, grams array<long>")
-                    .groupBy("of_doc").agg(F.collect_list("grams").alias("grams")), "shared-anchors")
-    around = (docs.join(shared, F.col("doc") == F.col("of_doc")).select("doc", "text", F.flatten("grams").alias("grams"))
-              .mapInArrow(_contexts(parts), "part int, doc array<long>, start array<long>, text array<binary>"))
-    spans = staged(grouped(around).mapInArrow(_repeated, "of_doc long, start long, end long")
-                   .groupBy("of_doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    shared = staged(grouped(listed).mapInArrow(_shared(parts), "of_doc long, grams array<long>")
+                    .groupBy("of_doc").agg(F.flatten(F.collect_list("grams")).alias("grams")), "shared-anchors")
+    small = docs.mapInArrow(_compressed, docs.schema)
+    around = (small.join(shared, F.col("doc") == F.col("of_doc")).select("doc", "text", "grams")
+              .mapInArrow(_contexts(parts), "part int, doc array<long>, start array<long>, end array<long>, text binary"))
+    spans = staged(grouped(around).mapInArrow(_repeated(parts), "of_doc long, start long, end long")
+                   .groupBy("of_doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeated-spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.join(spans, F.col("doc") == F.col("of_doc"), "left").select("doc_id", "text", "spans")
+    return (small.join(spans, F.col("doc") == F.col("of_doc"), "left").select("doc_id", "text", "starts", "ends")
             .mapInArrow(_cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
 
 
