@@ -137,7 +137,7 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _shared(parts: int):
-    """The anchors of a part that at least two documents have, listed by document."""
+    """The anchors of a part that at least two documents have, a row for each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_part(batches):
             doc, gram = _flat(table, "doc"), _flat(table, "gram")
@@ -147,10 +147,7 @@ def _shared(parts: int):
                 first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
                 several = np.repeat(np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first), np.diff(first, append=len(gram)))
                 doc, gram = doc[several], gram[several]
-            order = np.argsort(doc, kind="stable")
-            ids, starts = np.unique(doc[order], return_index=True)
-            ends = pa.array(np.append(starts, len(doc)).astype(np.int32))
-            yield pa.RecordBatch.from_pydict({"of_doc": pa.array(ids, pa.int64()), "grams": pa.ListArray.from_arrays(ends, pa.array(gram[order]))})
+            yield pa.RecordBatch.from_pydict({"of_doc": doc, "gram": gram})
     return run
 
 
@@ -259,8 +256,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def grouped(rows: DataFrame) -> DataFrame:
         return rows.repartitionById(tasks, F.expr(f"part % {tasks}")).sortWithinPartitions("part")
     listed = docs.select("doc", "text").mapInArrow(_list_anchors(parts), "part int, doc array<long>, gram array<long>")
-    shared = staged(grouped(listed).mapInArrow(_shared(parts), "of_doc long, grams array<long>")
-                    .groupBy("of_doc").agg(F.flatten(F.collect_list("grams")).alias("grams")), "shared-anchors")
+    shared = staged(grouped(listed).mapInArrow(_shared(parts), "of_doc long, gram long")
+                    .groupBy("of_doc").agg(F.collect_list("gram").alias("grams")), "shared-anchors")
     small = docs.mapInArrow(_compressed, docs.schema)
     around = (small.join(shared, F.col("doc") == F.col("of_doc")).select("doc", "text", "grams")
               .mapInArrow(_contexts(parts), "part int, doc array<long>, start array<long>, end array<long>, text binary"))
