@@ -26,8 +26,8 @@ EMPTY = np.uint64(2**64 - 1)
 BANDS, ROWS = 42, 6
 #: Coordinates, one byte each, of the sketches that are compared within groups.
 FINE = 1024
-#: The most members of a group, and of each half of a pair of blocks, that one call compares.
-BLOCK = 2048
+#: About as many members of a group, and shingles of these, make up each half of a pair of blocks that one call compares.
+BLOCK, BLOCK_SHINGLES = 2048, 4 << 20
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -97,17 +97,22 @@ def _confirmed(words: int, percent: int):
     return run
 
 
-def _brief(words: int):
+def _compared(words: int):
+    """What members of a group are compared by: a fine sketch, then the whole set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            briefs = [sketch(shingles(text.as_py(), words), FINE).astype(np.uint8).tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(briefs, pa.binary())], ["node", "brief"])
+            sets = [shingles(text.as_py(), words) for text in batch["text"]]
+            briefs = [sketch(items, FINE).astype(np.uint8).tobytes() for items in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(briefs, pa.binary()), pa.array([items.view(np.int64) for items in sets], pa.list_(pa.int64()))],
+                ["node", "brief", "items"])
     return run
 
 
-def _likely(percent: int):
-    """Pairs of a group that lie in different components and whose sketches
-    agree as often as those of similar sets do, less five standard deviations."""
+def _joining(percent: int):
+    """Links between the components of a group, as few as join what belongs
+    together. Sketches that agree as often as those of similar sets do, less
+    five standard deviations, propose a pair; the whole sets confirm it."""
     share = percent / 100
 
     def agree(briefs: np.ndarray, one: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -115,19 +120,27 @@ def _likely(percent: int):
         return rows[(briefs[rows, :size] == one[:size]).sum(axis=1) >= enough]
 
     def run(rows):
-        rows = rows.sort_by([("part", "ascending"), ("node", "ascending")])
+        rows = rows.sort_by([("part", "ascending"), ("node", "ascending")]).combine_chunks()
         briefs = np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        part, node, component, size = (rows[c].to_numpy() for c in ("part", "node", "component", "n_shingles"))
+        part, node, size = (rows[c].to_numpy() for c in ("part", "node", "n_shingles"))
+        component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+        lists = rows["items"].combine_chunks()
+        items, ends = lists.flatten().to_numpy().view(np.uint64), np.cumsum([0, *size])
         halves = part[0] != part[-1]
         found = []
         for i in range(np.searchsorted(part, part[0], "right")):
-            rest = slice(np.searchsorted(part, part[i], "right") if halves else i + 1, None)
-            fits = np.flatnonzero((component[rest] != component[i])
-                                  & (100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])))
-            near = agree(briefs[rest], briefs[i], agree(briefs[rest], briefs[i], fits, FINE // 4), FINE)
-            found.append((np.full(len(near), node[i]), node[rest][near]))
-        ends = np.concatenate(found, axis=1)
-        return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
+            first = np.searchsorted(part, part[i], "right") if halves else i + 1
+            fits = first + np.flatnonzero((component[first:] != component[i])
+                                          & (100 * np.minimum(size[first:], size[i]) >= percent * np.maximum(size[first:], size[i])))
+            own = items[ends[i]:ends[i + 1]]
+            for j in agree(briefs, briefs[i], agree(briefs, briefs[i], fits, FINE // 4), FINE):
+                if component[i] != component[j]:
+                    both = len(np.intersect1d(own, items[ends[j]:ends[j + 1]], assume_unique=True))
+                    if 100 * both >= percent * (size[i] + size[j] - both):
+                        component[component == component[j]] = component[i]
+                        found.append(sorted((node[i], node[j])))
+        ends = np.array(found, node.dtype).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
     return run
 
 
@@ -151,8 +164,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Within a band's group all members are compared with one of them, a hub;
     members that this joins need no comparison with each other. Where a group
-    is still in parts, sketches are compared across the parts, in blocks, and
-    only likely pairs leave the task; whole sets confirm them.
+    is still in parts, members are compared across the parts, in blocks, and
+    only links that join two parts leave the task.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -175,14 +188,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     label = components(links)
 
     sides = members.join(label, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    apart = (sides.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-             .where("low < high AND n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    briefs = texts.select("doc_id", "text").mapInArrow(_brief(words), f"node {kind}, brief binary")
+    apart = (sides.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count("*").alias("n"), F.sum("n_shingles").alias("held"))
+             .where("low < high AND n > 2")
+             .select("band", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("held") / BLOCK_SHINGLES)).cast("int").alias("parts")))
+    compared = texts.select("doc_id", "text").mapInArrow(_compared(words), f"node {kind}, brief binary, items array<long>")
     blocks = (sides.join(apart, "band").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) AS int)"))
-              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).join(briefs, "node")
+              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).join(compared, "node")
               .groupBy("band", F.least("part", "other"), F.greatest("part", "other")))
-    likely = blocks.applyInArrow(_likely(percent), by_hub.schema).distinct()
-    label = components(links.union(_confirm(likely, texts, words, percent)))
+    label = components(links.union(blocks.applyInArrow(_joining(percent), by_hub.schema)))
 
     grouped = classes.join(label, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return (sketches.join(grouped, "set_key", "left")

@@ -67,8 +67,8 @@ def test_shards_hold_every_row_once_in_gapless_slots(docs, no_docs, rows, scratc
     assert write_shards(no_docs, f"{scratch}/none").count() == 0
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(docs, rows, words, percent):
+def near_copies(rows, words, percent):
+    """What near_duplicates finds, by comparing all pairs."""
     sets = {}
     for i, text in rows:
         found = (text or "").translate(LOWER).split()
@@ -82,8 +82,30 @@ def test_near_duplicates_equal_all_pairs(docs, rows, words, percent):
             for b in sets:
                 if root[a] < root[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     root[b], changed = root[a], True
+    return {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
+
+
+@pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_equal_all_pairs(docs, rows, words, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, words, percent).collect()}
-    assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
+    assert got == near_copies(rows, words, percent)
+
+
+def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
+    """Made-up copies of one text, most of which are linked only through others."""
+    monkeypatch.setattr("ebbflow.llm.near_duplicates.BLOCK", 16)
+    rng = random.Random(8)
+    text = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(120):
+        copy = list(text)
+        for k in rng.sample(range(150), rng.choice([1, 2, 3, 3, 6])):
+            copy[k] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    want = near_copies(rows, 3, 85)
+    assert 1 < len({component for _, component, _ in want.values()}) < 60
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == want
 
 
 def test_near_duplicates_of_nothing(no_docs):
