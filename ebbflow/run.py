@@ -346,6 +346,11 @@ def revenue_view_stream_job(spark: SparkSession, data_dir: str, year: int = YEAR
     return stream_jobs.revenue_view_stream_job(spark, data_dir, job_dir(spark, "revenue_view_stream_job"), year)
 
 
+def stream_view_recovery(spark: SparkSession, data_dir: str, year: int = YEAR, as_of: int | None = None) -> DataFrame:
+    """The maintained view restarted from stored live rows, beside the view over the full logs."""
+    return stream_jobs.stream_view_recovery(spark, data_dir, job_dir(spark, "stream_view_recovery"), year, as_of)
+
+
 def revenue_final_stream_job(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Revenue per nation emitted once at the end of bounded change streams."""
     return stream_jobs.revenue_final_stream_job(spark, data_dir, job_dir(spark, "revenue_final_stream_job"), year)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` as (line_id, line)."""
+    """Lines of the text files under ``path`` as (line_no, line); the first line is 1."""
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -24,4 +24,4 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     j = raw.join(splits.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
-    return j.select((F.col("_offset") + F.col("_mid") - F.col("_first")).alias("line_id"), "line")
+    return j.select((F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("line_no"), "line")

@@ -149,9 +149,8 @@ def test_text_feed_keeps_file_order(spark, data_root, scratch):
     try:
         for folder in ("one", "three"):
             got = read_text_feed(spark, f"{scratch}/{folder}")
-            ids = got.select("line_id").distinct().count()
-            assert ids == got.count() == len(expected)
-            assert [r.line for r in got.orderBy("line_id").collect()] == expected
+            assert sorted(r.line_no for r in got.collect()) == list(range(1, len(expected) + 1))
+            assert [r.line for r in got.orderBy("line_no").collect()] == expected
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
