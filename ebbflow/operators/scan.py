@@ -101,6 +101,18 @@ def next_value(df: DataFrame, keys: list[str], value: str, out: str,
     return df.withColumn(out, F.coalesce(out, tmp)).drop(tmp)
 
 
+def running_number(df: DataFrame, keys: list[str], out: str, chunked: bool, order: str = "seq") -> DataFrame:
+    """Add ``out``: 1, 2, ... over the rows of the same ``keys`` (nulls equal
+    nulls) by ``order``.  ``df`` carries the chunk column."""
+    df = df.withColumn(out, F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(order)).cast("long"))
+    if not chunked:
+        return df
+    wk = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    df = _carry_join(df, counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_before")), keys)
+    return df.withColumn(out, F.col(out) + F.col("_before")).drop("_before")
+
+
 def running_max_before(df: DataFrame, value: str, out: str, chunked: bool,
                        order: str = "seq") -> DataFrame:
     """Add ``out``: the largest ``value`` among all earlier rows of the whole

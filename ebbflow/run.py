@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.admission import live_rows
-from .plans import changes, estimates, feed_jobs, links, q5, views
+from .plans import changes, estimates, feed_jobs, history, links, q5, views
 from .plans.live import load_live, live_tables
 from .session import job_dir
 from .sources import feed as fd
@@ -255,6 +255,16 @@ def view_change_feed(spark: SparkSession, data_dir: str, cuts: list[int] | None
     return views.view_change_feed(ep, len(cuts))
 
 
+def change_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each row of the keyed tables was live, stored as one history table per log."""
+    return history.change_history(spark, read_logs(spark, data_dir), job_dir(spark, "change_history_job"))
+
+
+def revenue_change_ledger(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The Q5 revenue that each change added to or took from each nation."""
+    return history.revenue_change_ledger(read_logs(spark, data_dir), year)
+
+
 # --- The text change feed ----------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
