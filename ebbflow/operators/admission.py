@@ -57,8 +57,8 @@ def chunked_changes(log: DataFrame, as_of: int | None = None,
     return with_chunk(dedupe_copies(log), bounds), bool(bounds)
 
 
-def _bag_input(log: DataFrame, identity: list[str], as_of, rows_per_chunk,
-               base: DataFrame | None, base_seq: int | None, n_rows: int | None = None) -> tuple[DataFrame, bool]:
+def _bag_input(log: DataFrame, identity: list[str], as_of, rows_per_chunk, base: DataFrame | None,
+               base_seq: int | None, n_rows: int | None = None, spread: str | None = None) -> tuple[DataFrame, bool]:
     """Weighted bag changes; a base snapshot enters as one row per distinct
     row, weighted by its copies, at position ``base_seq``."""
     if as_of is not None:
@@ -66,7 +66,8 @@ def _bag_input(log: DataFrame, identity: list[str], as_of, rows_per_chunk,
     if base is not None:
         log = log.where(F.col("seq") > F.lit(base_seq))
     bounds = chunk_bounds(log, rows_per_chunk, n_rows)
-    d = dedupe_copies(log)
+    # With ``spread``, copies, equal rows and the lines of an order meet in one shuffle.
+    d = dedupe_copies(log.repartition(spread) if spread else log)
     d = d.select(*d.columns, weight("op").alias("_w"))
     if base is not None:
         b = base.select(F.lit(base_seq).cast("long").alias("seq"), F.lit("+").alias("op"), *identity,
@@ -164,12 +165,12 @@ def _chunk_carry(d: DataFrame, identity: list[str]) -> DataFrame:
 
 def bag_snapshot(log: DataFrame, identity: list[str], as_of: int | None = None,
                  rows_per_chunk: int | None = None, base: DataFrame | None = None,
-                 base_seq: int | None = None, n_rows: int | None = None) -> DataFrame:
+                 base_seq: int | None = None, n_rows: int | None = None, spread: str | None = None) -> DataFrame:
     """Distinct rows of a bag log with ``copies``, their live copies, at least 1.
 
     With ``base`` (a snapshot taken at ``base_seq``), only later changes are
     read and the base's copies are their starting counts."""
-    d, chunked = _bag_input(log, identity, as_of, rows_per_chunk, base, base_seq, n_rows)
+    d, chunked = _bag_input(log, identity, as_of, rows_per_chunk, base, base_seq, n_rows, spread)
     d = _prefix(d, identity)
     if not chunked:
         agg = d.groupBy(*identity).agg(F.sum("_w").alias("_s"), F.min("_p").alias("_m"))
@@ -211,7 +212,5 @@ def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
         src = _keyed_input(log, cols, as_of, base, base_seq)
         d = keyed_admission(src, spec.key, None, rows_per_chunk, n_rows)
         return d.where("live").select("seq", *cols)
-    if spec.spread and base is None:
-        # Copies, equal rows and the lines of an order then meet in one shuffle.
-        log = log.repartition(spec.spread)
-    return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq, n_rows)
+    return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq, n_rows,
+                        spec.spread if base is None else None)

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import in_year, line_revenue
-from ..operators.admission import admitted, chunked_changes, dedupe_copies, live_rows
+from ..operators.admission import admitted, bag_admission, chunked_changes, dedupe_copies, live_rows
 from ..operators.scan import previous_value, running_max_before
-from ..sources.logs import CUSTOMER, LINEITEM, ORDERS, REGION, SPECS
+from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SPECS, SUPPLIER, LogSpec
 
 
 def guard_unique_key(customer_log: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
@@ -97,38 +97,54 @@ def guard_drop_report(logs: dict[str, DataFrame], rows_per_chunk: int | None = N
 
 
 def changelog_stats(logs: dict[str, DataFrame], rows_per_chunk: int | None = None) -> DataFrame:
-    """Per log: rows, seqs, inserts, deletes, applied, ignored, live_rows."""
+    """Per log: rows, seqs, inserts, deletes, applied, ignored, live_rows; an
+    empty log has a row of zeros."""
+    def number(condition: Column) -> Column:
+        return F.count(F.when(condition, 1)).cast("long")
+    inserted, deleted, accepted = F.col("op") == "+", F.col("op") == "-", F.col("accepted")
     parts = []
-    for name, spec in SPECS.items():
-        d = _decisions(logs[name], name, rows_per_chunk)
-        aggs = [F.sum("copies").cast("long").alias("rows"),
-                F.count(F.lit(1)).cast("long").alias("seqs"),
-                F.count(F.when(F.col("op") == "+", 1)).cast("long").alias("inserts"),
-                F.count(F.when(F.col("op") == "-", 1)).cast("long").alias("deletes"),
-                F.count(F.when(F.col("accepted"), 1)).cast("long").alias("applied"),
-                F.count(F.when(~F.col("accepted"), 1)).cast("long").alias("ignored")]
-        if spec.keyed:
-            # the live rows of a keyed log are flagged on its decisions already
-            parts.append(d.groupBy("table_name").agg(
-                *aggs, F.count(F.when(F.col("live"), 1)).cast("long").alias("live_rows")))
-            continue
-        s = d.groupBy("table_name").agg(*aggs)
-        live = live_rows(logs[name], spec, rows_per_chunk=rows_per_chunk)
-        n = live.agg(F.sum("copies").alias("n")).select(
-            F.lit(name).alias("table_name"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("live_rows"))
-        parts.append(s.join(n, "table_name", "left"))
+    for name in SPECS:
+        parts.append(_decisions(logs[name], name, rows_per_chunk).agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("seqs"),
+            number(inserted).alias("inserts"), number(deleted).alias("deletes"),
+            number(accepted).alias("applied"), number(~accepted).alias("ignored"),
+            # an applied insert adds a live row and an applied delete takes one away
+            (number(accepted & inserted) - number(accepted & deleted)).alias("live_rows"),
+        ).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def customer_nation_moves(customer_log: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
-    """Admitted customer re-inserts whose nation differs from the previous
-    admitted insert of the key (null is a value of its own):
-    c_custkey, seq, from_nation, to_nation."""
-    d = admitted(customer_log, CUSTOMER, rows_per_chunk=rows_per_chunk)
-    ins = d.where(F.col("accepted") & (F.col("op") == "+")).select("seq", "c_custkey", "c_nationkey")
-    ins, chunked = chunked_changes(ins.withColumn("op", F.lit("+")), None, rows_per_chunk)
-    ins = ins.withColumn("_nat", F.struct(F.col("c_nationkey").alias("n")))
-    ins = previous_value(ins, ["c_custkey"], "_nat", "_prev", chunked)
-    moved = F.col("_prev").isNotNull() & ~F.col("_prev.n").eqNullSafe(F.col("c_nationkey"))
-    return ins.where(moved).select("c_custkey", "seq", F.col("_prev.n").alias("from_nation"),
-                                   F.col("c_nationkey").alias("to_nation"))
+def nation_moves(log: DataFrame, spec: LogSpec, nation: str, rows_per_chunk: int | None = None) -> DataFrame:
+    """Admitted re-inserts of a key whose nation differs from the key's previous
+    admitted insert (null is a value of its own): the key, seq, from_nation, to_nation."""
+    d = admitted(log.select("seq", "op", spec.key, nation), spec, rows_per_chunk=rows_per_chunk)
+    ins = d.where(F.col("accepted") & (F.col("op") == "+")).select("seq", "op", spec.key, nation)
+    ins, chunked = chunked_changes(ins, None, rows_per_chunk)
+    ins = ins.withColumn("_nat", F.struct(F.col(nation).alias("n")))
+    ins = previous_value(ins, [spec.key], "_nat", "_prev", chunked)
+    moved = F.col("_prev").isNotNull() & ~F.col("_prev.n").eqNullSafe(F.col(nation))
+    return ins.where(moved).select(spec.key, "seq", F.col("_prev.n").alias("from_nation"), F.col(nation).alias("to_nation"))
+
+
+#: The key of its parent that each child table refers to.
+PARENT_KEYS = {NATION: "n_regionkey", SUPPLIER: "s_nationkey", ORDERS: "o_custkey", LINEITEM: "l_orderkey"}
+
+
+def delete_identity_report(logs: dict[str, DataFrame], year: int = 1994, rows_per_chunk: int | None = None) -> DataFrame:
+    """Each delete of a child table under two ways to match it with an insert.
+
+    A delete passes while accepted inserts outnumber accepted deletes in its
+    group. Grouped by parent key, a delete of a row that never existed passes if
+    the parent has another child; grouped by whole row, it doesn't. Only orders
+    dated in ``year`` count. Returns table_name, seq, parent_key, by_parent, by_row.
+    """
+    parts = []
+    for spec, parent in PARENT_KEYS.items():
+        log = logs[spec.name].select("seq", "op", *spec.column_names)
+        if spec is ORDERS:
+            log = log.where(in_year("o_orderdate", year))
+        rows = bag_admission(log, spec.column_names, rows_per_chunk=rows_per_chunk)
+        rows = rows.select("seq", "op", F.col(parent).cast("long").alias("parent_key"), F.col("accepted").alias("by_row"))
+        both = bag_admission(rows, ["parent_key"], rows_per_chunk=rows_per_chunk).where("op = '-'")
+        parts.append(both.select(F.lit(spec.name).alias("table_name"), "seq", "parent_key", F.col("accepted").alias("by_parent"), "by_row"))
+    return reduce(DataFrame.unionByName, parts)

@@ -25,6 +25,16 @@ def stage_feed(spark: SparkSession, feed: DataFrame, path: str, strict: bool = F
     return spark.read.schema(parsed.schema).parquet(path)
 
 
+def route_feed(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
+    """Store the lines of the six known tags partitioned by tag, and lines with
+    too few fields to have one apart; return the routed lines: line_id, tag."""
+    parsed = fd.parse_feed(feed)
+    lines = parsed.where(F.col("tag").isin(*fd.TAGS)).select("line_id", "line", "tag")
+    lines.write.mode("overwrite").partitionBy("tag").parquet(f"{path}/routed")
+    fd.quarantine(parsed.where("tag IS NULL")).write.mode("overwrite").parquet(f"{path}/rejects")
+    return spark.read.schema(lines.schema).parquet(f"{path}/routed").select("line_id", "tag")
+
+
 def ingest_feed(spark: SparkSession, feed: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Write six typed change tables (line_id, w, columns) and a reject table
     (line_id, tag, reason, line) under ``out_dir``; return counts per table.

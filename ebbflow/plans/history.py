@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import in_year, line_revenue
 from ..operators.admission import admitted
 from ..operators.scan import CHUNK, chunk_bounds, running_number, with_chunk
+from .live import lines_of_year
 from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SPECS, SUPPLIER, LogSpec
 
 
@@ -75,14 +76,10 @@ def revenue_change_ledger(logs: dict[str, DataFrame], year: int = 1994, rows_per
     One row per position and nation whose joined rows differ before and after
     it: seq, n_name, table_name, op, revenue_change (exact, null revenues as 0)
     and records_change. Summed up to any position they give the view there.
-
-    Only line items of orders that were ever dated in the year are admitted: an
-    order's key is part of a line's identity, so whole histories stay or go.
     """
     def rows(spec: LogSpec, *columns: str, log: DataFrame | None = None) -> DataFrame:
         return _span(validity(logs[spec.name] if log is None else log, spec, list(columns), rows_per_chunk), spec.name)
-    dated = logs[ORDERS.name].where(in_year("o_orderdate", year)).select("o_orderkey").distinct()
-    lines = logs[LINEITEM.name].join(dated, F.expr("l_orderkey = o_orderkey"), "left_semi")
+    lines = lines_of_year(logs[LINEITEM.name], logs[ORDERS.name], year)
     lines = rows(LINEITEM, "l_orderkey", "l_suppkey", "l_extendedprice", "l_discount", log=lines).select(
         "l_orderkey", "l_suppkey", F.coalesce(line_revenue(), F.lit(0)).alias("revenue"), "start", "stop")
     orders = rows(ORDERS, "o_custkey", "o_orderdate").where(in_year("o_orderdate", year))

@@ -43,7 +43,7 @@ def local_suppliers(live: LiveTables, region: str | None = None) -> DataFrame:
 
 def customer_orders(live: LiveTables, year: int | None = DEFAULT_YEAR) -> DataFrame:
     """Live orders of a year (any dated order when year is None) with their live customer."""
-    o = live.orders.select("o_orderkey", "o_custkey", "o_orderdate")
+    o = live.orders.drop("seq")
     o = o.where(in_year("o_orderdate", year)) if year is not None else o.where(F.col("o_orderdate").isNotNull())
     c = live.customer.select("c_custkey", "c_nationkey", "c_mktsegment")
     return o.join(c, o.o_custkey == c.c_custkey).drop("o_custkey")
@@ -116,6 +116,54 @@ def nation_segment_revenue(live: LiveTables, year: int = DEFAULT_YEAR) -> DataFr
     return _finish(local_totals(live, year, None, keys, ("n_name", "segment")), ["n_name", "segment"])
 
 
+def revenue_by_order_priority(live: LiveTables, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Standard Q5 split by order priority as stored: n_name, o_orderpriority, revenue, total_records."""
+    keys = [("o_orderpriority", F.col("o_orderpriority"))]
+    return _finish(local_totals(live, year, None, keys, ("n_name", "o_orderpriority")), ["n_name", "o_orderpriority"])
+
+
+def nation_trade_matrix(live: LiveTables, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Revenue of a year's lines per nation of the supplier that shipped them
+    and nation of the customer; both nations must be live in a live region.
+
+    Sums per (supplier, customer nation) come first, as in standard Q5, which
+    is the part of the result where both nations are the same."""
+    pre = sales(live, year).groupBy("l_suppkey", "c_nationkey").agg(*_sums())
+    pairs = pre.join(live.supplier.select("s_suppkey", "s_nationkey"), F.expr("l_suppkey = s_suppkey")).groupBy(
+        F.col("s_nationkey").alias("supp_nationkey"), F.col("c_nationkey").alias("cust_nationkey")).agg(
+        *[F.sum(c).alias(c) for c in ("_rev", "_n")])
+    for side in ("supp", "cust"):
+        names = geography(live).select(F.col("n_nationkey").alias(f"{side}_nationkey"), F.col("n_name").alias(f"{side}_nation"))
+        pairs = pairs.join(names, f"{side}_nationkey")
+    return _finish(pairs, ["supp_nationkey", "cust_nationkey", "supp_nation", "cust_nation"])
+
+
+def line_outcomes(live: LiveTables) -> DataFrame:
+    """Every live line item with what becomes of it in standard Q5: order_year,
+    outcome, l_orderkey, l_linenumber, l_suppkey, revenue, copies.
+
+    The outcome is ``counted`` or the first link that is missing: no_order,
+    no_order_date, no_customer, no_supplier, other_nation, no_nation, no_region.
+    """
+    lines = live.lineitem.select("l_orderkey", "l_linenumber", "l_suppkey", line_revenue().alias("revenue"), "copies")
+    orders = live.orders.select("o_orderkey", "o_custkey", "o_orderdate").join(
+        live.customer.select("c_custkey", "c_nationkey"), F.expr("o_custkey = c_custkey"), "left")
+    places = live.nation.select("n_nationkey", "n_regionkey").join(live.region.select("r_regionkey"), F.expr("n_regionkey = r_regionkey"), "left")
+    suppliers = live.supplier.select("s_suppkey", "s_nationkey").join(places, F.expr("s_nationkey = n_nationkey"), "left")
+    joined = lines.join(orders, F.expr("l_orderkey = o_orderkey"), "left").join(suppliers, F.expr("l_suppkey = s_suppkey"), "left")
+    outcome = (F.when(F.col("o_orderkey").isNull(), "no_order").when(F.col("o_orderdate").isNull(), "no_order_date")
+               .when(F.col("c_custkey").isNull(), "no_customer").when(F.col("s_suppkey").isNull(), "no_supplier")
+               .when(F.expr("NOT coalesce(c_nationkey = s_nationkey, false)"), "other_nation")
+               .when(F.col("n_nationkey").isNull(), "no_nation").when(F.col("r_regionkey").isNull(), "no_region").otherwise("counted"))
+    return joined.select(F.year("o_orderdate").alias("order_year"), outcome.alias("outcome"), *lines.columns)
+
+
+def reconciled(outcomes: DataFrame) -> DataFrame:
+    """Line outcomes added up: order_year, outcome, revenue, line_copies."""
+    return _finish(outcomes.groupBy("order_year", "outcome").agg(*_sums()), ["order_year", "outcome"]).withColumnRenamed(
+        "total_records", "line_copies")
+
+
 def supplier_local_revenue(live: LiveTables, year: int = DEFAULT_YEAR) -> DataFrame:
     """Standard Q5 per supplier: s_suppkey, n_name, revenue, total_records."""
     return _finish(local_totals(live, year, None, (), ("s_suppkey", "n_name")), ["s_suppkey", "n_name"])

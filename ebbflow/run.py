@@ -27,27 +27,27 @@ YEAR = 1994
 
 def q5_standard(spark: SparkSession, data_dir: str, year: int = YEAR, region: str | None = None) -> DataFrame:
     """Standard Q5: revenue per nation from local suppliers, on live rows."""
-    return q5.q5_standard(load_live(spark, data_dir), year, region)
+    return q5.q5_standard(load_live(spark, data_dir, year=year), year, region)
 
 
 def q5_asia(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Q5 for the nations of region ASIA."""
-    return q5.q5_standard(load_live(spark, data_dir), year, "ASIA")
+    return q5.q5_standard(load_live(spark, data_dir, year=year), year, "ASIA")
 
 
 def q5_america(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Q5 for the nations of region AMERICA (exact name)."""
-    return q5.q5_standard(load_live(spark, data_dir), year, "AMERICA")
+    return q5.q5_standard(load_live(spark, data_dir, year=year), year, "AMERICA")
 
 
 def q5_nation_only(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Q5 where a line counts once per live supplier of its customer's nation."""
-    return q5.nation_pairs(load_live(spark, data_dir), year, "nation")
+    return q5.nation_pairs(load_live(spark, data_dir, year=year), year, "nation")
 
 
 def q5_as_wired(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Q5 with the customer key compared to the supplier's nation key."""
-    return q5.nation_pairs(load_live(spark, data_dir), year, "custkey")
+    return q5.nation_pairs(load_live(spark, data_dir, year=year), year, "custkey")
 
 
 def revenue_by_nation_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,35 +55,52 @@ def revenue_by_nation_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return q5.revenue_by_region(load_live(spark, data_dir), year)
+    return q5.revenue_by_region(load_live(spark, data_dir, year=year), year)
 
 
 def nation_segment_revenue(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return q5.nation_segment_revenue(load_live(spark, data_dir), year)
+    return q5.nation_segment_revenue(load_live(spark, data_dir, year=year), year)
 
 
 def supplier_local_revenue(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return q5.supplier_local_revenue(load_live(spark, data_dir), year)
+    return q5.supplier_local_revenue(load_live(spark, data_dir, year=year), year)
 
 
 def top_suppliers_per_nation(spark: SparkSession, data_dir: str, year: int = YEAR, k: int = 3) -> DataFrame:
-    return q5.top_suppliers_per_nation(load_live(spark, data_dir), year, k)
+    return q5.top_suppliers_per_nation(load_live(spark, data_dir, year=year), year, k)
 
 
 def avg_revenue_by_nation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return q5.avg_revenue_by_nation(load_live(spark, data_dir), year)
+    return q5.avg_revenue_by_nation(load_live(spark, data_dir, year=year), year)
 
 
 def nation_revenue_ranking(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return q5.nation_revenue_ranking(load_live(spark, data_dir), year)
+    return q5.nation_revenue_ranking(load_live(spark, data_dir, year=year), year)
 
 
 def report_statistics(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return q5.report_statistics(load_live(spark, data_dir), year)
+    return q5.report_statistics(load_live(spark, data_dir, year=year), year)
 
 
 def report_ranking(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return q5.report_ranking(load_live(spark, data_dir), year)
+    return q5.report_ranking(load_live(spark, data_dir, year=year), year)
+
+
+def revenue_by_order_priority(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return q5.revenue_by_order_priority(load_live(spark, data_dir, year=year, more=("o_orderpriority",)), year)
+
+
+def nation_trade_matrix(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Revenue between every supplier nation and customer nation."""
+    return q5.nation_trade_matrix(load_live(spark, data_dir, year=year), year)
+
+
+def revenue_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live line item counted in Q5 revenue or left out for a reason; those left out are stored."""
+    outcomes = q5.line_outcomes(load_live(spark, data_dir))
+    path = job_dir(spark, "revenue_reconciliation_job")
+    outcomes.write.partitionBy("outcome").parquet(path)
+    return q5.reconciled(spark.read.schema(outcomes.schema).parquet(path))
 
 
 def net_revenue_unguarded(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -110,7 +127,7 @@ def join_nation_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_lines(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Net customer-order-line rows of a year, computed in batch."""
-    return links.customer_order_lines(load_live(spark, data_dir), year)
+    return links.customer_order_lines(load_live(spark, data_dir, year=year), year)
 
 
 # --- Admission, replays and change reports --------------------------------------------
@@ -144,7 +161,16 @@ def late_change_report(spark: SparkSession, data_dir: str, allowed_seconds: int
 
 
 def customer_nation_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.customer_nation_moves(read_log(spark, data_dir, CUSTOMER.name))
+    return changes.nation_moves(read_log(spark, data_dir, CUSTOMER.name), CUSTOMER, "c_nationkey")
+
+
+def supplier_nation_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.nation_moves(read_log(spark, data_dir, SUPPLIER.name), SUPPLIER, "s_nationkey")
+
+
+def delete_identity_report(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Which deletes pass when matched by parent key, and which when matched by whole row."""
+    return changes.delete_identity_report(read_logs(spark, data_dir), year)
 
 
 def filter_order_date(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -273,8 +299,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_route(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route feed lines by exact tag, stored partitioned by tag: line_id, tag."""
-    staged = feed_jobs.stage_feed(spark, _feed(spark, data_dir), out_dir or job_dir(spark, "changelog_route"))
-    return fd.routed(staged)
+    return feed_jobs.route_feed(spark, _feed(spark, data_dir), out_dir or job_dir(spark, "changelog_route"))
 
 
 def _ingest(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
@@ -416,12 +441,12 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_nation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Distinct customers per nation among standard Q5 rows, by sketch."""
-    return estimates.approx_distinct_customers_by_nation(load_live(spark, data_dir), year)
+    return estimates.approx_distinct_customers_by_nation(load_live(spark, data_dir, year=year), year)
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Median and 90th percentile of line revenue per nation."""
-    return estimates.approx_line_revenue_quantiles(load_live(spark, data_dir), year)
+    return estimates.approx_line_revenue_quantiles(load_live(spark, data_dir, year=year), year)
 
 
 def approx_hot_suppliers(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
@@ -432,4 +457,4 @@ def approx_hot_suppliers(spark: SparkSession, data_dir: str, threshold: float =
 def sampled_revenue_by_nation(spark: SparkSession, data_dir: str, year: int = YEAR,
                               fraction: float = 0.1) -> DataFrame:
     """Standard Q5 revenue per nation from a sample of line items, with a confidence interval."""
-    return estimates.sampled_revenue_by_nation(load_live(spark, data_dir), year, fraction)
+    return estimates.sampled_revenue_by_nation(load_live(spark, data_dir, year=year), year, fraction)

@@ -118,11 +118,6 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return df.select("line_id", "line", "tag", "op", status.alias("status"), "_f")
 
 
-def routed(parsed: DataFrame) -> DataFrame:
-    """Lines of the six known tags, accepted or rejected: line_id, tag."""
-    return parsed.where(F.col("tag").isin(*TAGS)).select("line_id", "tag")
-
-
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Rejected lines: line_id, tag, reason, line."""
     return (parsed.where(~F.col("status").isin("ok", "dropped"))

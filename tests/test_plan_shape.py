@@ -34,3 +34,10 @@ def test_line_items_are_shuffled_once(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     first = plan[:plan.index("Initial Plan")] if "Initial Plan" in plan else plan
     assert len(re.findall(r"Exchange hashpartitioning\(l_(?:orderkey|partkey)[^\n]*", first)) == 1
+
+
+def test_line_items_of_other_years_are_left_out_before_the_shuffle(spark, data_root):
+    df = run.q5_standard(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan[plan.index("RepartitionByExpression [l_orderkey"):]
+    assert "LeftSemi, (l_orderkey" in lines[:lines.index("l_extendedprice", lines.index("Relation"))]

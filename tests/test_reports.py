@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ebbflow import run
+from ebbflow.sources.logs import read_logs
 from tests import brute
 
 
@@ -212,3 +213,19 @@ def test_compaction_then_changes_equals_full_log(spark, small, scratch):
     resumed = q5_standard(views.advance(sl, base, cut, top), 1994).collect()
     full = run.q5_standard(spark, d).collect()
     assert {tuple(r) for r in resumed} == {tuple(r) for r in full}
+
+
+def test_statistics_of_empty_logs_are_zero(spark, data_root):
+    from ebbflow.plans.changes import changelog_stats
+    logs = {name: log.limit(0) for name, log in read_logs(spark, f"{data_root}/sf0.001").items()}
+    assert sorted(tuple(r) for r in changelog_stats(logs).collect()) == [(name, *[0] * 7) for name in sorted(logs)]
+
+
+def test_only_known_tags_are_routed(spark, data_root, scratch):
+    rows = run.changelog_route(spark, f"{data_root}/odd", scratch).collect()
+    feed = spark.read.parquet(f"{data_root}/odd/feed_lines.parquet").collect()
+    tags = {"region", "nation", "supplier", "customer", "orders", "lineitem"}
+    fields = {r.line_id: r.line.removesuffix("|").split("|") for r in feed}
+    assert {(r.line_id, r.tag) for r in rows} == {(i, f[1]) for i, f in fields.items() if len(f) > 1 and f[1] in tags}
+    assert spark.read.parquet(f"{scratch}/routed").count() == len(rows)
+    assert spark.read.parquet(f"{scratch}/rejects").count() == sum(len(f) < 2 for f in fields.values())
