@@ -1,9 +1,9 @@
-"""Quality rules for documents, hardened on hosts where many documents fail.
+"""Quality rules for documents, some of them enforced host by host.
 
-Every text is measured on its own. Failures are then counted by host, and
-each host's failure rate is shrunk towards the corpus by a beta prior fitted
-to all hosts, so a host with few documents is not judged by chance. On hosts
-whose rate stays high, documents must pass stricter rules as well.
+Every text is measured on its own. Failures of each host rule are then counted
+by host, and each host's failure rate is shrunk towards the corpus by a beta
+prior fitted to all hosts, so that a host with few documents is not judged by
+chance. Where a rule's rate stays high, the host's documents have to pass it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,13 @@ OTHER_SPACE, BLANKS = "\t\n\x0b\f\r", " " * 5
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
-#: A host is suspect once more than this share of its documents is expected to fail.
+#: Signs of poor text that good documents can show too; each is enforced only on hosts that abound in it.
+HOST_RULES = {
+    "symbols": "10 * n_symbols > word_chars",
+    "repeats": "100 * n_repeat_words > 15 * n_words",
+    "long_words": "word_chars > 15 * n_words",
+}
+#: A rule is enforced on a host once more than this share of its documents is expected to fail it.
 SUSPECT_RATE = 0.5
 
 
@@ -58,38 +64,54 @@ def measures(text: Column) -> Column:
         repeated_words(w).alias("n_repeat_words")))
 
 
+def _named(conditions: dict[str, Column]) -> Column:
+    """The names of the conditions that hold."""
+    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+
+
+def enforced_rules(rows: DataFrame) -> DataFrame:
+    """The rules that each host's documents have to pass: of_host, enforced.
+
+    ``rows`` has host and failed_rules, the names of the rules a document fails.
+    """
+    hosts = staged(rows.groupBy("host").agg(
+        F.count("*").alias("n"), *[F.count_if(F.array_contains("failed_rules", rule)).alias(rule) for rule in HOST_RULES]), "quality-hosts")
+    means = hosts.agg(F.sum("n").alias("n"), F.count("*").alias("hosts"), *[(F.sum(r) / F.sum("n")).alias(r) for r in HOST_RULES]).first()
+    if not means["n"]:
+        return hosts.select(F.col("host").alias("of_host"), F.array().cast("array<string>").alias("enforced"))
+    spreads = hosts.agg(*[(F.sum(F.col("n") * (F.col(r) / F.col("n") - means[r]) ** 2) / means["n"]).alias(r) for r in HOST_RULES]).first()
+    suspect = {}
+    for rule in HOST_RULES:
+        # Method of moments for a beta prior: the spread of host rates beyond what their sizes explain.
+        chance = means[rule] * (1 - means[rule])
+        between = max(spreads[rule] - chance * means["hosts"] / means["n"], 1e-6)
+        strength = max(chance / between - 1, 1.0)
+        suspect[rule] = (F.col(rule) + means[rule] * strength) / (F.col("n") + strength) > SUSPECT_RATE
+    return hosts.select(F.col("host").alias("of_host"), _named(suspect).alias("enforced"))
+
+
 def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measure and judge ``docs`` (doc_id, text and the ``host`` column).
 
     Returns doc_id, text_key (a hash of the text), host, the measures,
-    base_failed, host_rate (the host's expected share of failing documents)
-    and kept. A null text has no words and fails. A null host is one host of
-    its own. Clean documents of a suspect host stay: only those that also fail
-    a stricter rule go.
+    base_failed, failed_rules and enforced (names of host rules that the
+    document fails, and that its host has to pass) and kept: neither did the
+    base rules fail nor a rule that is enforced. A null text has no words and
+    fails. A null host is one host of its own. Rows that share a doc_id are
+    judged each. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.col(host).cast("string").alias("host"),
                        measures(text).alias("m")).select("doc_id", "text_key", "host", "m.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    weak = ((10 * F.col("n_symbols") > F.col("word_chars")) | (100 * F.col("n_repeat_words") > 15 * F.col("n_words"))
-            | (F.col("word_chars") > 15 * F.col("n_words")))
-    rows = staged(rows.withColumns({"base_failed": failed, "weak": weak}), "quality")
-
-    hosts = staged(rows.groupBy("host").agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failures")), "quality-hosts")
-    # Method of moments for a beta prior: the spread of host rates beyond what their sizes explain.
-    rate = F.col("failures") / F.col("n")
-    m = hosts.agg((F.sum("failures") / F.sum("n")).alias("mean"), F.var_pop(rate).alias("spread"), F.avg(1 / F.col("n")).alias("noise")).first()
-    mean = m["mean"] or 0.0
-    chance = mean * (1 - mean)
-    between = max((m["spread"] or 0.0) - chance * (m["noise"] or 0.0), 1e-6)
-    strength = max(chance / between - 1, 1.0)
-    rates = hosts.select(F.col("host").alias("of_host"), ((F.col("failures") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
-    return (rows.join(rates, F.col("host").eqNullSafe(F.col("of_host")))
-            .withColumn("kept", ~F.col("base_failed") & ~((F.col("host_rate") > SUSPECT_RATE) & F.col("weak")))
-            .drop("of_host", "weak"))
+    host_rules = _named({name: F.expr(rule) for name, rule in HOST_RULES.items()})
+    rows = staged(rows.withColumns({"base_failed": failed, "failed_rules": host_rules}), "quality")
+    return (rows.join(enforced_rules(rows), F.col("host").eqNullSafe(F.col("of_host")))
+            .withColumn("kept", ~F.col("base_failed") & ~F.arrays_overlap("failed_rules", "enforced")).drop("of_host"))
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict for every document; its source is its host."""
     return judged(documents(spark, data_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "failed_rules", "enforced")

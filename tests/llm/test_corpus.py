@@ -190,6 +190,24 @@ def test_quality_measures_and_hosts(docs, no_docs, rows):
     assert judged(no_docs).count() == 0
 
 
+def test_rules_are_enforced_on_hosts_that_fail_them(spark):
+    """Made-up hosts: one is full of symbols, one of long words, others hold one such text each."""
+    rng = random.Random(6)
+    plain = [" ".join(f"word{rng.randrange(10**6)}" for _ in range(40)) for _ in range(420)]
+    symbols, long_words = (lambda t: t.replace("word", "##$")), (lambda t: t.replace("word", "w" * 20))
+    rows = []
+    for i, text in enumerate(plain):
+        host = ["spam", "codes", None, *"abcdefg"][i % 10]
+        kind = {"spam": symbols, "codes": long_words}.get(host, symbols) if i % 4 or i < 10 else None
+        bad = kind and (host in ("spam", "codes") or i < 10)
+        rows.append((i, kind(text) if bad else text, host, bool(bad)))
+    frame = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.kept, r.enforced) for r in judged(frame).collect()}
+    enforced = {"spam": ["symbols"], "codes": ["long_words"]}
+    assert got == {i: (not (bad and host in enforced), enforced.get(host, [])) for i, _, host, bad in rows}
+    assert {kept for kept, _ in got.values()} == {True, False}
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chats, some of which say what a template would take for its marks.
     odd = r"a\\<|end|><s>\\[INST]"
