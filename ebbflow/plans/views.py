@@ -126,48 +126,61 @@ def snapshot_compaction(spark: SparkSession, logs: dict[str, DataFrame], work_di
 class CurrentTable:
     """A stored table of the live rows of a keyed log, kept by merging batches.
 
-    Each merge writes a new version folder ``v<N>`` with what can still
-    matter of every key's history, its last delete and the inserts after it,
-    then appends (version, applied) to the ``versions`` table, which is the
-    commit point.  The live row is the earliest insert after the last delete,
-    so batches may come in any order, and a replayed batch changes nothing.
-    Only Spark readers and writers touch the folder, so it may live on any
-    cluster file system.
+    Keys are dealt over ``buckets``. A merge writes a new version of those
+    buckets alone that the batch touches, with what can still matter of every
+    key's history, its last delete and the inserts after it. Appending to the
+    ``versions`` table then commits it. The live row is the earliest insert
+    after the last delete, so batches may come in any order, and a replayed
+    batch changes nothing.
+    Earlier versions stay for readers that have begun with them. Only Spark
+    readers and writers touch the folder, so it may live on any cluster file
+    system.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec):
-        self.spark, self.path, self.spec = spark, path.rstrip("/"), spec
+    def __init__(self, spark: SparkSession, path: str, spec, buckets: int = 64):
+        self.spark, self.path, self.spec, self.buckets = spark, path.rstrip("/"), spec, buckets
 
-    def _last(self) -> tuple[DataFrame | None, int, int | None]:
-        """The stored changes, their version and the largest position applied."""
+    def _versions(self) -> tuple[dict[int, int], int, int | None]:
+        """The current version of each bucket, the last version and the largest position applied."""
         try:
             versions = self.spark.read.parquet(f"{self.path}/versions")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None, 0, None
-        last = versions.orderBy(F.col("version").desc()).first()
-        return self.spark.read.parquet(f"{self.path}/v{last['version']}"), last["version"], last["applied"]
+            return {}, 0, None
+        current = versions.groupBy("bucket").agg(F.max("version").alias("version"), F.max("applied").alias("applied")).collect()
+        return ({r["bucket"]: r["version"] for r in current}, max(r["version"] for r in current), max(r["applied"] for r in current))
+
+    def _stored(self, current: dict[int, int]) -> DataFrame:
+        columns = ["seq", "op", *self.spec.column_names]
+        paths = [f"{self.path}/version={v}/bucket={b}" for b, v in current.items()]
+        reader = self.spark.read.schema(f"seq bigint, op string, {self.spec.ddl}").option("basePath", self.path)
+        return reader.parquet(*paths).select(columns)
 
     def read(self) -> tuple[DataFrame | None, int | None]:
-        changes, _, applied = self._last()
-        return (None if changes is None else live_rows(changes, self.spec)), applied
+        current, _, applied = self._versions()
+        return (live_rows(self._stored(current), self.spec) if current else None), applied
 
-    def merge(self, changes: DataFrame) -> DataFrame | None:
-        stored, version, applied = self._last()
+    def merge(self, changes: DataFrame) -> list[int]:
+        """Apply a batch of changes; returns the buckets written."""
+        bucket = F.pmod(F.xxhash64(self.spec.key), F.lit(self.buckets)).cast("int")
         changes = changes.select("seq", "op", *self.spec.column_names)
-        top = changes.agg(F.max("seq")).first()[0]
-        if top is None:
-            return self.read()[0]
-        if stored is not None:
-            changes = stored.unionByName(changes)
+        batch = changes.agg(F.max("seq").alias("top"), F.collect_set(bucket).alias("touched")).first()
+        if batch["top"] is None:
+            return []
+        current, version, _ = self._versions()
+        stored = {b: current[b] for b in batch["touched"] if b in current}
+        if stored:
+            changes = self._stored(stored).unionByName(changes)
         ended = changes.where("op = '-'").groupBy(F.col(self.spec.key).alias("_key")).agg(F.max("seq").alias("_ended"))
         kept = (changes.join(ended, F.col(self.spec.key) == F.col("_key"), "left")
                 .where("_ended IS NULL OR seq >= _ended").drop("_key", "_ended").distinct())
-        kept.write.mode("overwrite").parquet(f"{self.path}/v{version + 1}")
-        self.spark.createDataFrame([(version + 1, max(top, applied or top))], "version int, applied long") \
-            .write.mode("append").parquet(f"{self.path}/versions")
-        return self.read()[0]
+        kept.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/version={version + 1}")
+        done = [(b, version + 1, batch["top"]) for b in sorted(batch["touched"])]
+        self.spark.createDataFrame(done, "bucket int, version int, applied long").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/versions")
+        return [b for b, _, _ in done]
 
 
 def current_table(log: DataFrame, spec, as_of: int | None = None, rows_per_chunk: int | None = None) -> DataFrame:

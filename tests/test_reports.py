@@ -183,6 +183,9 @@ def test_current_table_merge_replay(spark, small, scratch):
     _, live = brute.decisions("customer_changes", logs["customer_changes"])
     assert {r[1] for r in after} == {r["c_custkey"] for r in live}
     assert {(r[0], r[1]) for r in after} == {(r["seq"], r["c_custkey"]) for r in live}
+    one = log.where(F.col("c_custkey") == after.copy().pop()[1])
+    assert len(table.merge(one)) == 1  # a small batch writes few buckets
+    assert {tuple(r) for r in table.read()[0].collect()} == after
     reverse = CurrentTable(spark, f"{scratch}/reverse", CUSTOMER)
     for part in (second, first, second):  # later half first, then a replay
         reverse.merge(part)
