@@ -3,6 +3,10 @@
 Every stage takes the session, the documents that the stage before it kept,
 and the folder with the other tables. All but the last return the columns of
 the document table.
+
+A null text counts as empty, and a document without text fails the quality
+rules. Rows that share a doc_id are kept or dropped together when documents are
+dropped. Empty tables give an empty result.
 """
 
 from __future__ import annotations
