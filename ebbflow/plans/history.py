@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import in_year, line_revenue
 from ..operators.admission import admitted
 from ..operators.scan import CHUNK, chunk_bounds, running_number, with_chunk
-from .live import lines_of_year
 from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SPECS, SUPPLIER, LogSpec
+from .live import LiveTables, lines_of_year
+from .q5 import geography, line_sales, totals
 
 
 def validity(log: DataFrame, spec: LogSpec, columns: list[str] | None = None, rows_per_chunk: int | None = None) -> DataFrame:
@@ -93,3 +94,38 @@ def revenue_change_ledger(logs: dict[str, DataFrame], year: int = 1994, rows_per
     return booked.groupBy(F.col("end.at.seq").alias("seq"), "n_name", F.col("end.at.table_name").alias("table_name"), F.col("end.op").alias("op")).agg(
         F.sum(F.col("revenue") * F.col("end.w")).cast("decimal(38,4)").alias("revenue_change"),
         F.sum("end.w").cast("long").alias("records_change"))
+
+
+def homes(log: DataFrame, spec: LogSpec, nation: str, rows_per_chunk: int | None = None) -> DataFrame:
+    """The nation of each key by log position: key, nation, since (null from the
+    beginning) and until (null for ever).
+
+    A time without a live row belongs to the version that follows it. Versions
+    in a row with the same nation are one, so a key that never moved has one row.
+    """
+    by_time = Window.partitionBy(spec.key).orderBy("valid_from")
+    versions = validity(log, spec, [nation], rows_per_chunk)
+    last = versions.withColumn("_next", F.lead(F.struct(nation)).over(by_time)).where(
+        F.col("_next").isNull() | ~F.col(f"_next.{nation}").eqNullSafe(F.col(nation)))
+    return last.select(spec.key, nation, F.lag("valid_to").over(by_time).alias("since"), F.col("valid_to").alias("until"))
+
+
+def revenue_as_booked(logs: dict[str, DataFrame], live: LiveTables, rows_per_chunk: int | None = None) -> DataFrame:
+    """Revenue of live lines per order year and nation, where customer and
+    supplier were in that nation when the order was first logged: order_year,
+    n_name, revenue, total_records.
+
+    Neither need be live now. One who was not live then counts where they next were.
+    """
+    def at_home(rows: DataFrame, key: str, spec: LogSpec, nation: str) -> DataFrame:
+        places = homes(logs[spec.name], spec, nation, rows_per_chunk).where(F.col(nation).isNotNull())
+        return rows.join(places, F.expr(f"{key} = {spec.key} AND (since IS NULL OR booked >= since) AND (until IS NULL OR booked < until)")).drop(
+            spec.key, "since", "until")
+    # The first insert of a key is always accepted.
+    first = logs[ORDERS.name].where("op = '+'").groupBy(F.col("o_orderkey").alias("_order")).agg(F.min("seq").alias("booked"))
+    orders = live.orders.where("o_orderdate IS NOT NULL").join(first, F.expr("o_orderkey = _order")).select(
+        "o_orderkey", "o_custkey", F.year("o_orderdate").alias("order_year"), "booked")
+    sold = line_sales(live).join(at_home(orders, "o_custkey", CUSTOMER, "c_nationkey"), F.expr("l_orderkey = o_orderkey"))
+    local = at_home(sold, "l_suppkey", SUPPLIER, "s_nationkey").where("s_nationkey = c_nationkey")
+    named = local.join(geography(live), F.expr("s_nationkey = n_nationkey"))
+    return totals(named, ["order_year", "n_name"])

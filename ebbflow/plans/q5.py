@@ -92,6 +92,11 @@ def _finish(df: DataFrame, keys) -> DataFrame:
                      F.col("_n").cast("long").alias("total_records"))
 
 
+def totals(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Line copies (revenue, copies) added up: keys, revenue (rounded half-up), total_records."""
+    return _finish(lines.groupBy(*keys).agg(*_sums()), keys)
+
+
 def q5_standard(live: LiveTables, year: int = DEFAULT_YEAR, region: str | None = None) -> DataFrame:
     """Revenue per nation from a year's orders whose line supplier is in the
     customer's nation: n_name, revenue (rounded half-up), total_records."""
@@ -160,8 +165,7 @@ def line_outcomes(live: LiveTables) -> DataFrame:
 
 def reconciled(outcomes: DataFrame) -> DataFrame:
     """Line outcomes added up: order_year, outcome, revenue, line_copies."""
-    return _finish(outcomes.groupBy("order_year", "outcome").agg(*_sums()), ["order_year", "outcome"]).withColumnRenamed(
-        "total_records", "line_copies")
+    return totals(outcomes, ["order_year", "outcome"]).withColumnRenamed("total_records", "line_copies")
 
 
 def supplier_local_revenue(live: LiveTables, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.admission import live_rows
-from .plans import changes, estimates, feed_jobs, history, links, q5, views
+from .plans import changes, estimates, exports, feed_jobs, history, links, q5, views
 from .plans.live import load_live, live_tables
 from .session import job_dir
 from .sources import feed as fd
@@ -291,6 +291,17 @@ def revenue_change_ledger(spark: SparkSession, data_dir: str, year: int = YEAR)
     return history.revenue_change_ledger(read_logs(spark, data_dir), year)
 
 
+def revenue_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local-supplier revenue by where customer and supplier were when the order was first logged."""
+    return history.revenue_as_booked(read_logs(spark, data_dir), load_live(spark, data_dir))
+
+
+def net_changes_job(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Export what changed in the six tables since the last export under ``out_dir``."""
+    return exports.export_changes(spark, read_logs(spark, data_dir), out_dir or job_dir(spark, "net_changes_job"), start, end)
+
+
 # --- The text change feed ----------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
