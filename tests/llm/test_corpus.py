@@ -13,7 +13,7 @@ from ebbflow.llm import chat, sequences
 from ebbflow.llm.decontamination import contamination
 from ebbflow.llm.lines import dropped_lines, without_lines
 from ebbflow.llm.near_duplicates import near_duplicates
-from ebbflow.llm.pieces import Encoder, Pieces, segmented
+from ebbflow.llm.pieces import CHUNKS, Encoder, Pieces, own_ids, piece_uses, segmented
 from ebbflow.llm.quality import judged
 from ebbflow.llm.repeats import without_repeats
 from ebbflow.llm.secrets import secrets
@@ -247,29 +247,51 @@ def test_sequences_hold_every_token_once(docs, no_docs, rows):
 
 def test_segmentations_are_the_best_and_decode(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(file, "rb") as model:
-        pieces = Pieces(model.read())
+    with open(file, "rb") as stored:
+        model = stored.read()
     rng = random.Random(2)
+    pieces = Pieces(model, tuple(rng.choice([0, 5, 5, 90]) for _ in range(32_000)))
     for _ in range(60):
         text = "".join(rng.choices("the on aé\n一  ▁<s>", k=rng.randint(1, 9)))
         every = []
 
-        def search(rest, score, every=every):
+        def search(rest, score, ids=(), lengths=(), every=every):
             if not rest:
-                every.append(score)
+                every.append((-score, [-n for n in reversed(lengths)], ids))
             elif rest[0] not in pieces.ids:
-                search(rest[1:], score + pieces.byte_score * len(rest[0].encode()))
+                raw = rest[0].encode()
+                search(rest[1:], score + pieces.byte_score * len(raw), ids + tuple(pieces.first_byte + b for b in raw), (*lengths, 1))
             for end in range(1, len(rest) + 1):
                 if rest[:end] in pieces.ids:
-                    search(rest[end:], score + pieces.scores[pieces.ids[rest[:end]]])
+                    i = pieces.ids[rest[:end]]
+                    search(rest[end:], score + pieces.scores[i], (*ids, i), (*lengths, end))
         search(" " + text, 0)
+        assert pieces.n_best(" " + text, 4)[0] == (-min(every)[0], min(every)[2])
         found = Encoder(pieces, 4).n_best(text)
-        assert np.allclose([score for score, _ in found], sorted(every, reverse=True)[:4])
+        assert [score for score, _ in found] == [-loss for loss, *_ in sorted(every)[:4]]
         assert all(pieces.decode(ids) == text for _, ids in found)
     got = segmented(docs, file).collect()
     assert len(got) == len(rows) and all(r.restored for r in got)
 
 
+def test_piece_probabilities_follow_the_model(spark, docs, rows, no_docs, data_root):
+    """Counts equal those of whole texts, and most words of other documents get the model's own pieces."""
+    import sentencepiece
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(file, "rb") as stored:
+        model = stored.read()
+    coder = sentencepiece.SentencePieceProcessor(model_proto=model)
+    want = np.bincount([i for _, text in rows for i in coder.encode(text or "")], minlength=coder.get_piece_size())
+    assert piece_uses(docs, model) == tuple(want.tolist())
+    assert segmented(no_docs, file).count() == 0
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    pieces = Pieces(model, piece_uses(table.where("doc_id % 2 = 0"), model))
+    words = [w for r in table.where("doc_id % 2 = 1").collect() for w in CHUNKS.findall(" " + (r.text or ""))]
+    own = dict(zip(set(words), own_ids(coder, [*set(words)]), strict=True))
+    same = {w for w, ids in own.items() if pieces.n_best(w, 1)[0][1] == tuple(ids)}
+    assert sum(w in same for w in words) > 0.8 * len(words)
+
+
 def test_digest_of_kept_lines_is_stable(docs):
     """Two runs over differently dealt rows agree."""
     def digest(frame):
