@@ -14,9 +14,9 @@ taken in ``seq`` order:
   admitted exactly when P_i >= min(0, min_{j<i} P_j), and the live copies at
   the end are P_last - min(0, min P).
 
-Both are computed as chunked window scans (see ``scan``), so a hot key is split
-over many tasks.  Live line items are the exception: their log is shuffled once,
-by order, so all changes to the lines of one order meet in one task.
+Both are computed as window scans (see ``scan``) after one shuffle of the log: by
+key, and for line items by order.  A log with a hot key is scanned in chunks, so
+that key is split over many tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import weight
 from ..sources.logs import SPECS, LogSpec
-from .scan import CHUNK, chunk_bounds, with_chunk
+from .scan import CHUNK, chunk_bounds, deal, with_chunk
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -47,32 +47,37 @@ def _spec(spec: LogSpec | str) -> LogSpec:
     return SPECS[spec] if isinstance(spec, str) else spec
 
 
-def chunked_changes(log: DataFrame, as_of: int | None = None,
-                    rows_per_chunk: int | None = None, n_rows: int | None = None) -> tuple[DataFrame, bool]:
+def chunked_changes(log: DataFrame, as_of: int | None = None, rows_per_chunk: int | None = None,
+                    n_rows: int | None = None, dealt_by: str | None = None) -> tuple[DataFrame, bool]:
     """Distinct changes (optionally up to ``as_of``) with their seq chunk, and
-    whether the log spans more than one chunk."""
+    whether the log spans more than one chunk.
+
+    With ``dealt_by``, copies and all changes with the same value of that column
+    meet in one shuffle, unless one value has more rows than a chunk."""
     if as_of is not None:
         log = log.where(F.col("seq") <= F.lit(as_of))
-    bounds = chunk_bounds(log, rows_per_chunk, n_rows)
+    n_rows = log.count() if n_rows is None else n_rows
+    bounds = chunk_bounds(log, rows_per_chunk, n_rows, dealt_by)
+    if dealt_by and not bounds:
+        log = deal(log, dealt_by, n_rows)
     return with_chunk(dedupe_copies(log), bounds), bool(bounds)
 
 
 def _bag_input(log: DataFrame, identity: list[str], as_of, rows_per_chunk, base: DataFrame | None,
-               base_seq: int | None, n_rows: int | None = None, spread: str | None = None) -> tuple[DataFrame, bool]:
+               base_seq: int | None, n_rows: int | None = None, dealt_by: str | None = None) -> tuple[DataFrame, bool]:
     """Weighted bag changes; a base snapshot enters as one row per distinct
     row, weighted by its copies, at position ``base_seq``."""
+    log = log.select("seq", "op", *identity)
+    if base is None:
+        d, chunked = chunked_changes(log, as_of, rows_per_chunk, n_rows, dealt_by)
+        return d.withColumn("_w", weight("op")), chunked
     if as_of is not None:
         log = log.where(F.col("seq") <= F.lit(as_of))
-    if base is not None:
-        log = log.where(F.col("seq") > F.lit(base_seq))
+    log = log.where(F.col("seq") > F.lit(base_seq))
     bounds = chunk_bounds(log, rows_per_chunk, n_rows)
-    # With ``spread``, copies, equal rows and the lines of an order meet in one shuffle.
-    d = dedupe_copies(log.repartition(spread) if spread else log)
-    d = d.select(*d.columns, weight("op").alias("_w"))
-    if base is not None:
-        b = base.select(F.lit(base_seq).cast("long").alias("seq"), F.lit("+").alias("op"), *identity,
-                        F.col("copies").cast("int").alias("_w"))
-        d = d.select("seq", "op", *identity, "_w").unionByName(b)
+    b = base.select(F.lit(base_seq).cast("long").alias("seq"), F.lit("+").alias("op"), *identity,
+                    F.col("copies").cast("int").alias("_w"))
+    d = dedupe_copies(log).select("seq", "op", *identity, weight("op").alias("_w")).unionByName(b)
     return with_chunk(d, bounds), bool(bounds)
 
 
@@ -95,7 +100,7 @@ def keyed_admission(log: DataFrame, key: str, as_of: int | None = None,
 
     A key's live row is the admitted insert that follows its last delete.
     """
-    d, chunked = chunked_changes(log, as_of, rows_per_chunk, n_rows)
+    d, chunked = chunked_changes(log, as_of, rows_per_chunk, n_rows, key)
     st = F.when(F.col("op").isin("+", "-"), F.col("op"))
     part = [key, CHUNK]
     w = Window.partitionBy(*part).orderBy("seq")
@@ -127,11 +132,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
-def bag_admission(log: DataFrame, identity: list[str], as_of: int | None = None,
-                  rows_per_chunk: int | None = None) -> DataFrame:
+def bag_admission(log: DataFrame, identity: list[str], as_of: int | None = None, rows_per_chunk: int | None = None,
+                  n_rows: int | None = None, dealt_by: str | None = None) -> DataFrame:
     """One row per ``seq`` of a bag log with ``accepted``: inserts always,
     deletes only while the row has a live copy to remove."""
-    d, chunked = chunked_changes(log, as_of, rows_per_chunk)
+    d, chunked = chunked_changes(log, as_of, rows_per_chunk, n_rows, dealt_by)
+    return bag_decisions(d, identity, chunked).drop(CHUNK)
+
+
+def bag_decisions(d: DataFrame, identity: list[str], chunked: bool) -> DataFrame:
+    """Add ``accepted`` to distinct changes that carry the chunk column; rows
+    with equal ``identity`` are copies of one another."""
     d = _prefix(d.withColumn("_w", weight("op")), identity)
     if not chunked:
         p, thr = F.col("_p"), F.least(F.lit(0), F.col("_mprev"))
@@ -142,8 +153,7 @@ def bag_admission(log: DataFrame, identity: list[str], as_of: int | None = None,
         p = F.col("_c") + F.col("_p")
         thr = F.least(F.lit(0), F.col("_mc"), F.col("_c") + F.col("_mprev"))
     accepted = (F.col("_w") == 1) | ((F.col("_w") == -1) & (p >= thr))
-    return (d.withColumn("accepted", accepted)
-            .drop("_w", "_p", "_mprev", "_c", "_mc", CHUNK))
+    return d.withColumn("accepted", accepted).drop("_w", "_p", "_mprev", "_c", "_mc")
 
 
 def _prefix(d: DataFrame, identity: list[str]) -> DataFrame:
@@ -165,12 +175,12 @@ def _chunk_carry(d: DataFrame, identity: list[str]) -> DataFrame:
 
 def bag_snapshot(log: DataFrame, identity: list[str], as_of: int | None = None,
                  rows_per_chunk: int | None = None, base: DataFrame | None = None,
-                 base_seq: int | None = None, n_rows: int | None = None, spread: str | None = None) -> DataFrame:
+                 base_seq: int | None = None, n_rows: int | None = None, dealt_by: str | None = None) -> DataFrame:
     """Distinct rows of a bag log with ``copies``, their live copies, at least 1.
 
     With ``base`` (a snapshot taken at ``base_seq``), only later changes are
     read and the base's copies are their starting counts."""
-    d, chunked = _bag_input(log, identity, as_of, rows_per_chunk, base, base_seq, n_rows, spread)
+    d, chunked = _bag_input(log, identity, as_of, rows_per_chunk, base, base_seq, n_rows, dealt_by)
     d = _prefix(d, identity)
     if not chunked:
         agg = d.groupBy(*identity).agg(F.sum("_w").alias("_s"), F.min("_p").alias("_m"))
@@ -183,12 +193,12 @@ def bag_snapshot(log: DataFrame, identity: list[str], as_of: int | None = None,
 
 
 def admitted(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
-             rows_per_chunk: int | None = None) -> DataFrame:
+             rows_per_chunk: int | None = None, n_rows: int | None = None) -> DataFrame:
     """Every distinct change of a log with its ``accepted`` flag."""
     spec = _spec(spec)
     if spec.keyed:
-        return keyed_admission(log, spec.key, as_of, rows_per_chunk)
-    return bag_admission(log, spec.identity, as_of, rows_per_chunk)
+        return keyed_admission(log, spec.key, as_of, rows_per_chunk, n_rows)
+    return bag_admission(log, spec.identity, as_of, rows_per_chunk, n_rows, spec.dealt_by)
 
 
 def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
@@ -213,4 +223,4 @@ def live_rows(log: DataFrame, spec: LogSpec | str, as_of: int | None = None,
         d = keyed_admission(src, spec.key, None, rows_per_chunk, n_rows)
         return d.where("live").select("seq", *cols)
     return bag_snapshot(log, spec.identity, as_of, rows_per_chunk, base, base_seq, n_rows,
-                        spec.spread if base is None else None)
+                        spec.dealt_by)

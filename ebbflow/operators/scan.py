@@ -1,12 +1,13 @@
 """Seq chunks: split a change log into consecutive log-position ranges.
 
 Order-dependent rules (which change is admitted, how many copies of a row are
-live) are window scans per key in ``seq`` order.  A single hot key could hold a
-large share of a log, and a window over it would run in one task.  So every
-scan is partitioned by (key, chunk), where a chunk is a range of log positions
-holding about ``rows_per_chunk`` rows of the whole log; each (key, chunk)
-group is therefore bounded by that number.  A small per-chunk summary then
-carries each key's running state from one chunk into the next.
+live) are window scans per key in ``seq`` order.  A log is shuffled once, by key,
+over as many tasks as its size asks for.  A single hot key could hold a large
+share of a log, though, and a window over it would run in one task.  When a key
+has more than ``rows_per_chunk`` rows, and for rules over the whole log, the
+scan is therefore partitioned by (key, chunk), where a chunk is a range of log
+positions holding about that many rows of the whole log.  A small per-chunk
+summary then carries each key's running state from one chunk into the next.
 
 Chunk bounds come from approximate quantiles of ``seq`` (one bounded-memory
 pass over one column) and are looked up with a binary search in the JVM.
@@ -21,20 +22,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
+#: Rows that a task scans when a log is dealt by key.
+ROWS_PER_TASK = 100_000
 CHUNK = "_chunk"
 
 
+def deal(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Shuffle ``rows`` by ``key``; the number of tasks grows with ``n_rows``, not the rows of each."""
+    if n_rows <= ROWS_PER_TASK:
+        return rows.repartition(key)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, math.ceil(n_rows / ROWS_PER_TASK)), key)
+
+
 def chunk_bounds(log: DataFrame, rows_per_chunk: int | None = None,
-                 n_rows: int | None = None) -> list[float]:
+                 n_rows: int | None = None, key: str | None = None) -> list[float]:
     """Inner chunk boundaries of ``seq``; an empty list means one chunk.
 
-    ``n_rows`` (an upper bound on the log's rows) saves counting the log.
+    ``n_rows`` (an upper bound on the log's rows) saves counting the log. A log
+    scanned by ``key`` is one chunk unless a key has more rows than a chunk.
     """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
     n = log.count() if n_rows is None else n_rows
     n_chunks = math.ceil(n / rows_per_chunk) if n else 1
     if n_chunks <= 1:
         return []
+    if key is not None and log.groupBy(key).count().agg(F.max("count")).first()[0] <= rows_per_chunk:
+        return []
     probs = [i / n_chunks for i in range(1, n_chunks)]
     rel_err = min(0.01, 0.25 / n_chunks)
     cuts = log.approxQuantile("seq", probs, rel_err)

@@ -28,8 +28,9 @@ def validity(log: DataFrame, spec: LogSpec, columns: list[str] | None = None, ro
     valid_to (null while live)."""
     columns = spec.column_names if columns is None else columns
     kept = list(dict.fromkeys(spec.identity + columns))
-    bounds = chunk_bounds(log, rows_per_chunk)
-    accepted = admitted(log.select("seq", "op", *kept), spec, rows_per_chunk=rows_per_chunk).where("accepted")
+    n_rows = log.count()
+    bounds = chunk_bounds(log, rows_per_chunk, n_rows, spec.dealt_by)
+    accepted = admitted(log.select("seq", "op", *kept), spec, rows_per_chunk=rows_per_chunk, n_rows=n_rows).where("accepted")
     numbered = running_number(with_chunk(accepted, bounds), [*spec.identity, "op"], "version", bool(bounds)).drop(CHUNK)
     inserted = F.col("op") == "+"
     values = [] if not spec.keyed else [F.max(F.when(inserted, F.struct(*columns))).alias("_row")]

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import in_year
-from ..operators.admission import admitted, chunked_changes
-from ..operators.scan import next_value, previous_value
+from ..operators.admission import admitted
+from ..operators.scan import chunk_bounds, deal, next_value, previous_value, with_chunk
 from ..sources.logs import LINEITEM, ORDERS
 from .live import LiveTables
 from .q5 import geography, local_suppliers
@@ -65,7 +65,7 @@ def orphan_line_items(live: LiveTables, order_log: DataFrame, rows_per_chunk: in
     lines = live.lineitem.groupBy("l_orderkey").agg(F.sum("copies").cast("long").alias("line_copies"))
     o = live.orders.select("o_orderkey")
     orphans = lines.join(o, lines.l_orderkey == o.o_orderkey, "left_anti")
-    ever = (admitted(order_log, ORDERS, rows_per_chunk=rows_per_chunk)
+    ever = (admitted(order_log.select("seq", "op", "o_orderkey"), ORDERS, rows_per_chunk=rows_per_chunk)
             .where(F.col("accepted") & (F.col("op") == "+"))
             .select(F.col("o_orderkey").alias("_k")).distinct()
             .withColumn("_e", F.lit(True)))
@@ -80,17 +80,20 @@ def children_before_parents(order_log: DataFrame, lineitem_log: DataFrame,
 
     Admitted order changes and line inserts are merged into one stream per
     order key; a scan in seq order carries the last order change forward and
-    the next order insert backward.
+    the next order insert backward. How to split that scan is read off the logs.
     """
-    orders = (admitted(order_log, ORDERS, rows_per_chunk=rows_per_chunk).where("accepted")
+    n_orders, n_lines = order_log.count(), lineitem_log.count()
+    changes = order_log.select("seq", F.col("o_orderkey").alias("k")).unionByName(lineitem_log.select("seq", F.col("l_orderkey").alias("k")))
+    bounds = chunk_bounds(changes, rows_per_chunk, n_orders + n_lines, "k")
+    orders = (admitted(order_log.select("seq", "op", "o_orderkey"), ORDERS, rows_per_chunk=rows_per_chunk, n_rows=n_orders).where("accepted")
               .select("seq", F.col("o_orderkey").alias("k"), F.col("op").alias("_oop"),
                       F.lit(None).cast("boolean").alias("_line")))
-    lines = (admitted(lineitem_log, LINEITEM, rows_per_chunk=rows_per_chunk)
+    lines = (admitted(lineitem_log.drop("changed_at"), LINEITEM, rows_per_chunk=rows_per_chunk, n_rows=n_lines)
              .where(F.col("accepted") & (F.col("op") == "+"))
              .select("seq", F.col("l_orderkey").alias("k"), F.lit(None).cast("string").alias("_oop"),
                      F.lit(True).alias("_line")))
     ev = orders.unionByName(lines).where(F.col("k").isNotNull())
-    ev, chunked = chunked_changes(ev.withColumn("op", F.lit("+")), None, rows_per_chunk)
+    ev, chunked = with_chunk(ev if bounds else deal(ev, "k", n_orders + n_lines), bounds), bool(bounds)
     ev = previous_value(ev, ["k"], "_oop", "_last_op", chunked)
     ev = ev.withColumn("_ins_seq", F.when(F.col("_oop") == "+", F.col("seq")))
     ev = next_value(ev, ["k"], "_ins_seq", "order_seq", chunked)

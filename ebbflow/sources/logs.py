@@ -20,7 +20,7 @@ class LogSpec:
     tag: str           # table tag in the text change feed
     columns: tuple     # (column, Spark SQL type) in feed order
     keyed: bool = True  # keyed by the first column, else a bag of whole rows
-    spread: str | None = None  # for a bag: a column of its rows that few rows share
+    spread: str = ""    # for a bag: a column of its rows that few rows share
 
     @property
     def column_names(self) -> list[str]:
@@ -40,6 +40,11 @@ class LogSpec:
         """Columns that identify a row: the key, or every column for a bag."""
         return [self.key] if self.keyed else self.column_names
 
+    @property
+    def dealt_by(self) -> str:
+        """The column by which changes are dealt over tasks; all changes of a row share its value."""
+        return self.key or self.spread
+
     def schema(self) -> T.StructType:
         fields = [T.StructField("seq", T.LongType()),
                   T.StructField("changed_at", T.TimestampType()),
