@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import in_year, line_revenue
-from ..operators.admission import admitted, bag_admission, chunked_changes, dedupe_copies, live_rows
-from ..operators.scan import previous_value, running_max_before
+from ..operators.admission import admitted, bag_decisions, chunked_changes, dedupe_copies, live_rows
+from ..operators.scan import CHUNK, chunk_bounds, previous_value, running_max_before, with_chunk
 from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SPECS, SUPPLIER, LogSpec
 
 
@@ -117,11 +117,12 @@ def changelog_stats(logs: dict[str, DataFrame], rows_per_chunk: int | None = Non
 def nation_moves(log: DataFrame, spec: LogSpec, nation: str, rows_per_chunk: int | None = None) -> DataFrame:
     """Admitted re-inserts of a key whose nation differs from the key's previous
     admitted insert (null is a value of its own): the key, seq, from_nation, to_nation."""
-    d = admitted(log.select("seq", "op", spec.key, nation), spec, rows_per_chunk=rows_per_chunk)
+    n_rows = log.count()
+    bounds = chunk_bounds(log, rows_per_chunk, n_rows, spec.key)
+    d = admitted(log.select("seq", "op", spec.key, nation), spec, rows_per_chunk=rows_per_chunk, n_rows=n_rows)
     ins = d.where(F.col("accepted") & (F.col("op") == "+")).select("seq", "op", spec.key, nation)
-    ins, chunked = chunked_changes(ins, None, rows_per_chunk)
-    ins = ins.withColumn("_nat", F.struct(F.col(nation).alias("n")))
-    ins = previous_value(ins, [spec.key], "_nat", "_prev", chunked)
+    ins = with_chunk(ins, bounds).withColumn("_nat", F.struct(F.col(nation).alias("n")))
+    ins = previous_value(ins, [spec.key], "_nat", "_prev", bool(bounds))
     moved = F.col("_prev").isNotNull() & ~F.col("_prev.n").eqNullSafe(F.col(nation))
     return ins.where(moved).select(spec.key, "seq", F.col("_prev.n").alias("from_nation"), F.col(nation).alias("to_nation"))
 
@@ -143,8 +144,10 @@ def delete_identity_report(logs: dict[str, DataFrame], year: int = 1994, rows_pe
         log = logs[spec.name].select("seq", "op", *spec.column_names)
         if spec is ORDERS:
             log = log.where(in_year("o_orderdate", year))
-        rows = bag_admission(log, spec.column_names, rows_per_chunk=rows_per_chunk)
-        rows = rows.select("seq", "op", F.col(parent).cast("long").alias("parent_key"), F.col("accepted").alias("by_row"))
-        both = bag_admission(rows, ["parent_key"], rows_per_chunk=rows_per_chunk).where("op = '-'")
-        parts.append(both.select(F.lit(spec.name).alias("table_name"), "seq", "parent_key", F.col("accepted").alias("by_parent"), "by_row"))
+        # Equal rows have the same parent, so both ways are judged after one shuffle.
+        changes, chunked = chunked_changes(log, rows_per_chunk=rows_per_chunk, dealt_by=parent)
+        rows = bag_decisions(changes, spec.column_names, chunked).select("seq", "op", parent, CHUNK, F.col("accepted").alias("by_row"))
+        both = bag_decisions(rows, [parent], chunked).where("op = '-'")
+        parts.append(both.select(F.lit(spec.name).alias("table_name"), "seq", F.col(parent).cast("long").alias("parent_key"),
+                                 F.col("accepted").alias("by_parent"), "by_row"))
     return reduce(DataFrame.unionByName, parts)

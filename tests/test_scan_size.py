@@ -13,6 +13,7 @@ from ebbflow.sources.logs import LINEITEM, SPECS
 #: Each report with its number of shuffles by key when no key has many changes.
 REPORTS = {
     "children_before_parents": (lambda logs: links.children_before_parents(logs["order_changes"], logs["lineitem_changes"], 50), 2),
+    "delete_identity_report": (lambda logs: changes.delete_identity_report(logs, 1994, 150), 4),
 }
 
 
