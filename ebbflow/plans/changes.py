@@ -76,7 +76,7 @@ def late_change_report(logs: dict[str, DataFrame], allowed_seconds: int = 3600,
 
 def _decisions(log: DataFrame, name: str, rows_per_chunk: int | None) -> DataFrame:
     spec = SPECS[name]
-    return admitted(log, spec, rows_per_chunk=rows_per_chunk).withColumn("table_name", F.lit(name))
+    return admitted(log.select("seq", "op", *spec.identity), spec, rows_per_chunk=rows_per_chunk).withColumn("table_name", F.lit(name))
 
 
 def guard_drop_report(logs: dict[str, DataFrame], rows_per_chunk: int | None = None) -> DataFrame:
