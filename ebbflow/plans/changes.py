@@ -81,19 +81,15 @@ def _decisions(log: DataFrame, name: str, rows_per_chunk: int | None) -> DataFra
 
 def guard_drop_report(logs: dict[str, DataFrame], rows_per_chunk: int | None = None) -> DataFrame:
     """Every change the live-row rules discard: seq, reason, table_name, op, rows."""
-    parts = []
-    for name, spec in SPECS.items():
-        d = _decisions(logs[name], name, rows_per_chunk)
-        copies = d.where(F.col("copies") > 1).select(
-            "seq", F.lit("repeated_copy").alias("reason"), "table_name", "op",
-            (F.col("copies") - 1).cast("long").alias("rows"))
-        ignored = d.where(~F.col("accepted") & F.col("op").isin("+", "-")).select(
-            "seq",
-            F.when(F.col("op") == "+", F.lit("insert_of_live_key"))
-             .otherwise(F.lit("delete_of_absent_row")).alias("reason"),
-            "table_name", "op", F.lit(1).cast("long").alias("rows"))
-        parts += [copies, ignored]
-    return reduce(DataFrame.unionByName, parts)
+    copies = F.when(F.col("copies") > 1, F.struct(
+        F.lit("repeated_copy").alias("reason"), (F.col("copies") - 1).cast("long").alias("rows")))
+    ignored = F.when(~F.col("accepted") & F.col("op").isin("+", "-"), F.struct(
+        F.when(F.col("op") == "+", F.lit("insert_of_live_key")).otherwise(F.lit("delete_of_absent_row")).alias("reason"),
+        F.lit(1).cast("long").alias("rows")))
+    decided = reduce(DataFrame.unionByName, [
+        _decisions(logs[name], name, rows_per_chunk).select("seq", "table_name", "op", "copies", "accepted") for name in SPECS])
+    found = decided.select("seq", "table_name", "op", F.explode(F.array(copies, ignored)).alias("_drop")).where("_drop IS NOT NULL")
+    return found.select("seq", "_drop.reason", "table_name", "op", "_drop.rows")
 
 
 def changelog_stats(logs: dict[str, DataFrame], rows_per_chunk: int | None = None) -> DataFrame:

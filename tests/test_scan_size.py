@@ -15,6 +15,7 @@ REPORTS = {
     "children_before_parents": (lambda logs: links.children_before_parents(logs["order_changes"], logs["lineitem_changes"], 50), 2),
     "delete_identity_report": (lambda logs: changes.delete_identity_report(logs, 1994, 150), 4),
     "changelog_stats": (lambda logs: changes.changelog_stats(logs, 50), 6),
+    "guard_drop_report": (lambda logs: changes.guard_drop_report(logs, 50), 6),
 }
 
 
