@@ -16,13 +16,13 @@ from ..sources.logs import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, SPECS, SU
 
 def guard_unique_key(customer_log: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Each customer change with whether it is admitted: seq, c_custkey, op, accepted."""
-    d = admitted(customer_log, CUSTOMER, rows_per_chunk=rows_per_chunk)
+    d = admitted(customer_log.select("seq", "op", "c_custkey"), CUSTOMER, rows_per_chunk=rows_per_chunk)
     return d.select("seq", "c_custkey", "op", "accepted")
 
 
 def guard_orphan_deletes(lineitem_log: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Each line-item change with whether it is admitted: seq, op, accepted."""
-    return admitted(lineitem_log, LINEITEM, rows_per_chunk=rows_per_chunk).select("seq", "op", "accepted")
+    return admitted(lineitem_log.drop("changed_at"), LINEITEM, rows_per_chunk=rows_per_chunk).select("seq", "op", "accepted")
 
 
 def redelivery_dedupe(log: DataFrame) -> DataFrame:

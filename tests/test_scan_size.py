@@ -16,6 +16,7 @@ REPORTS = {
     "delete_identity_report": (lambda logs: changes.delete_identity_report(logs, 1994, 150), 4),
     "changelog_stats": (lambda logs: changes.changelog_stats(logs, 50), 6),
     "guard_drop_report": (lambda logs: changes.guard_drop_report(logs, 50), 6),
+    "guard_orphan_deletes": (lambda logs: changes.guard_orphan_deletes(logs["lineitem_changes"], 50), 1),
 }
 
 
