@@ -8,6 +8,7 @@ import pytest
 from ebbflow.operators import scan
 from ebbflow.operators.admission import live_rows
 from ebbflow.plans import changes, links
+from ebbflow.plans.live import live_tables
 from ebbflow.sources.logs import LINEITEM, SPECS
 
 #: Each report with its number of shuffles by key when no key has many changes.
@@ -19,6 +20,11 @@ REPORTS = {
     "guard_orphan_deletes": (lambda logs: changes.guard_orphan_deletes(logs["lineitem_changes"], 50), 1),
 }
 
+#: Queries over live line items.
+LIVE = {
+    "changelog_snapshot": lambda logs: live_rows(logs["lineitem_changes"], LINEITEM),
+}
+
 
 @pytest.fixture(scope="module")
 def logs(spark):
@@ -45,6 +51,14 @@ def test_more_rows_are_dealt_over_more_tasks(logs, monkeypatch):
     assert live_rows(logs["lineitem_changes"], LINEITEM).rdd.getNumPartitions() == 20
 
 
+@pytest.mark.parametrize("name", LIVE)
+def test_tasks_over_line_items_grow_in_number(logs, monkeypatch, name):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 5, raising=False)
+    plan = LIVE[name](logs)._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(l_orderkey#\d+L, (\d+)\)", plan)]
+    assert tasks and min(tasks) >= 20
+
+
 def test_a_key_with_many_changes_is_split(spark):
     rows = [(i, None, "+", 1, *[None] * 15) for i in range(60)]
     log = spark.createDataFrame(rows, LINEITEM.schema())
