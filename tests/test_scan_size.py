@@ -23,6 +23,7 @@ REPORTS = {
 #: Queries over live line items.
 LIVE = {
     "changelog_snapshot": lambda logs: live_rows(logs["lineitem_changes"], LINEITEM),
+    "orphan_line_items": lambda logs: links.orphan_line_items(live_tables(logs), logs["order_changes"]),
 }
 
 
