@@ -25,6 +25,7 @@ LIVE = {
     "changelog_snapshot": lambda logs: live_rows(logs["lineitem_changes"], LINEITEM),
     "orphan_line_items": lambda logs: links.orphan_line_items(live_tables(logs), logs["order_changes"]),
     "hot_supplier_report": lambda logs: links.hot_supplier_report(live_rows(logs["lineitem_changes"].where("op = '+'"), LINEITEM)),
+    "join_orders_lineitem": lambda logs: links.join_orders_lineitem(live_tables(logs)),
 }
 
 
