@@ -7,7 +7,7 @@ import pytest
 
 from ebbflow.operators import scan
 from ebbflow.operators.admission import live_rows
-from ebbflow.plans import changes, links, q5
+from ebbflow.plans import changes, links, q5, views
 from ebbflow.plans.live import live_tables
 from ebbflow.sources.logs import LINEITEM, SPECS
 
@@ -27,6 +27,7 @@ LIVE = {
     "hot_supplier_report": lambda logs: links.hot_supplier_report(live_rows(logs["lineitem_changes"].where("op = '+'"), LINEITEM)),
     "join_orders_lineitem": lambda logs: links.join_orders_lineitem(live_tables(logs)),
     "revenue_by_nation_year": lambda logs: q5.revenue_by_nation_year(live_tables(logs)),
+    "snapshot_compaction": lambda logs: views.advance(logs, None, None, 10_000, all_columns=True).lineitem,
 }
 
 
