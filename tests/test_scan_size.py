@@ -29,6 +29,7 @@ LIVE = {
     "revenue_by_nation_year": lambda logs: q5.revenue_by_nation_year(live_tables(logs)),
     "snapshot_compaction": lambda logs: views.advance(logs, None, None, 10_000, all_columns=True).lineitem,
     "revenue_view_as_of": lambda logs: views.revenue_view_as_of(logs, 10_000),
+    "revenue_reconciliation_job": lambda logs: q5.line_outcomes(live_tables(logs)),
 }
 
 
