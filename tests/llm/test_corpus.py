@@ -274,6 +274,23 @@ def test_segmentations_are_the_best_and_decode(docs, rows):
     assert len(got) == len(rows) and all(r.restored for r in got)
 
 
+def test_ten_best_segmentations_are_found(spark):
+    """The scores of a short text are the ten best of all its segmentations."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(file, "rb") as stored:
+        model = stored.read()
+    texts = {1: "the other one", 2: "a", 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pieces = Pieces(model, piece_uses(docs, model))
+
+    def every(rest):
+        ends = [k for k in range(1, len(rest) + 1) if rest[:k] in pieces.ids]
+        return [pieces.scores[pieces.ids[rest[:k]]] + more for k in ends for more in every(rest[k:])] if rest else [0]
+    got = {r.doc_id: [round(score * 1_000_000) for score in r.scores] for r in segmented(docs, file).collect()}
+    assert got == {i: sorted(every(" " + text if text else ""), reverse=True)[:10] for i, text in texts.items()}
+    assert len(got[1]) == 10
+
+
 def test_piece_probabilities_follow_the_model(spark, docs, rows, no_docs, data_root):
     """Counts equal those of whole texts, and most words of other documents get the model's own pieces."""
     import sentencepiece
